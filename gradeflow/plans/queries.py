@@ -1,0 +1,491 @@
+"""Named queries over a folder of stored tables.
+
+Each function takes ``(spark, root)``, where ``root`` is a folder holding the
+tables as ``<name>.parquet``, and returns a DataFrame with the documented
+columns. The functions wire tables into operators and select the output
+columns; the work itself lives in ``gradeflow.operators``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gradeflow.operators import cards as card_ops
+from gradeflow.operators import difficulty as diff
+from gradeflow.operators import grading, history, marks as mark_ops, reconcile, reports, syllabus, uploads
+from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
+from gradeflow.sources.tables import read_table
+
+GPA_COLUMNS = (*STUDENT_KEY, "total_credits", "credit_points", "total_marks", "has_fail", "sgpa")
+GRADE_COLUMNS = (*GPA_COLUMNS, "total_cgp", "percentage", "class", "rank")
+CARD_ROW_COLUMNS = (
+    "path",
+    "run_id",
+    "uploaded_at",
+    "row_pos",
+    "usn",
+    "student_name",
+    "semester",
+    "subject_code",
+    "subject_name",
+    "internal_marks",
+    "external_marks",
+    "total_marks",
+    "result",
+    "announced_date",
+)
+LEDGER_COLUMNS = history.LEDGER_COLUMNS
+COUNT_COLUMNS = (*COHORT_RUN, "subject_code", "n_total", "n_fcd", "n_fc", "n_sc", "n_fail", "n_withheld")
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def _graded(spark, root, with_subjects=False) -> DataFrame:
+    return grading.grade_cohorts(_t(spark, root, "marks"), _t(spark, root, "subjects"), with_subjects=with_subjects)
+
+
+def _gpa(spark, root) -> DataFrame:
+    return grading.semester_gpa(grading.grade_marks(_t(spark, root, "marks"), _t(spark, root, "subjects")))
+
+
+# ------------------------------------------------------------------ cards
+
+
+def card_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded ``.pdf`` card path once, with cohort, usn and newest upload."""
+    return card_ops.card_catalog(_t(spark, root, "cards")).select(
+        "path", "department", "scheme", "cohort_semester", "usn", "versions", "latest_upload", "latest_run_id"
+    )
+
+
+def card_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Seat number, name and semester from the header of every readable card."""
+    return card_ops.card_headers(_t(spark, root, "cards")).select(
+        "path", "run_id", "uploaded_at", "usn", "student_name", "semester"
+    )
+
+
+def card_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Printed marks rows of every card, malformed lines rejected."""
+    return card_ops.card_marks(_t(spark, root, "cards"), strict=True).select(*CARD_ROW_COLUMNS)
+
+
+def card_marks_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Printed marks rows under the original permissive line rule."""
+    return card_ops.card_marks(_t(spark, root, "cards"), strict=False).select(*CARD_ROW_COLUMNS)
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload batch: files, unreadable, empty, rows extracted, lines rejected."""
+    return card_ops.ingest_audit(_t(spark, root, "cards")).select(
+        *COHORT_RUN, "n_files", "n_unreadable", "n_empty", "n_rows", "n_rejected"
+    )
+
+
+def ingest_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Readable cards as typed, repaired and credited marks rows."""
+    return card_ops.ingest_cards(_t(spark, root, "cards"), _t(spark, root, "subjects")).select(
+        *COHORT_RUN,
+        "path",
+        "uploaded_at",
+        "row_pos",
+        "usn",
+        "student_name",
+        "semester",
+        "subject_code",
+        "subject_name",
+        "internal_marks",
+        "external_marks",
+        "total_marks",
+        "result",
+        "announced_date",
+        "credits",
+    )
+
+
+def rejected_card_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined card lines: look like subject lines but do not parse."""
+    return card_ops.rejected_lines(_t(spark, root, "cards")).select("path", "run_id", "uploaded_at", "line_no", "line")
+
+
+def admit_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject each submitted file, with reason and target folder."""
+    return uploads.admit_uploads(_t(spark, root, "uploads")).select(
+        "upload_id", "run_id", "file_name", "target_path", "accepted", "reject_reason"
+    )
+
+
+def upload_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Files submitted per UTC day and cohort (final state of the live monitor)."""
+    return uploads.upload_window_counts(_t(spark, root, "uploads"))
+
+
+# ------------------------------------------------------------------ marks
+
+
+def clean_subject_names(spark: SparkSession, root: str) -> DataFrame:
+    """Stored subject names as plain ASCII of at most 100 characters."""
+    return mark_ops.clean_subject_names(_t(spark, root, "marks")).select("id", "subject_name", "clean_name")
+
+
+def repair_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored marks with gaps filled as grading expects."""
+    return mark_ops.repair_marks(_t(spark, root, "marks")).select(
+        "id", "internal_marks", "external_marks", "total_marks", "result"
+    )
+
+
+def register_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue plus a new row for every unknown marks code."""
+    return mark_ops.register_subjects(_t(spark, root, "subjects"), _t(spark, root, "marks")).select(
+        "id", "subject_code", "subject_name", "credits", "year", "semester"
+    )
+
+
+def latest_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Current marks: the newest run's row per student, semester and subject."""
+    return mark_ops.latest_marks(_t(spark, root, "marks"))
+
+
+def dedupe_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest id and copy count of every group of stored copies."""
+    return mark_ops.dedupe_marks(_t(spark, root, "marks")).select("id", "copies")
+
+
+def attach_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits of every marks row's subject, 0 when unknown."""
+    return mark_ops.attach_credits(_t(spark, root, "marks"), _t(spark, root, "subjects")).select(
+        "id", "subject_code", "credits"
+    )
+
+
+def unknown_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Marks codes with no catalogue row, with how widely they occur."""
+    return mark_ops.unknown_subjects(_t(spark, root, "marks"), _t(spark, root, "subjects")).select(
+        "subject_code", "n_rows", "n_students", "first_seen"
+    )
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Stored marks with the latest hand edit of each row applied."""
+    return mark_ops.apply_corrections(_t(spark, root, "marks"), _t(spark, root, "mark_edits")).select(
+        "id", "internal_marks", "external_marks", "total_marks", "result", "edited", "edit_seq"
+    )
+
+
+def orphan_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Hand edits that name no stored marks row."""
+    return mark_ops.orphan_edits(_t(spark, root, "marks"), _t(spark, root, "mark_edits"))
+
+
+# ------------------------------------------------------------------ grading
+
+
+def grade_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Grade point and credit points of every repaired marks row."""
+    return grading.grade_marks(_t(spark, root, "marks"), _t(spark, root, "subjects")).select(
+        "id", "total_marks", "credits", "grade_point", "credit_points"
+    )
+
+
+def classify_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Per-subject class of every repaired marks row."""
+    return grading.classify_subject(mark_ops.repair_marks(_t(spark, root, "marks"))).select(
+        "id", "total_marks", "subject_class"
+    )
+
+
+def semester_gpa(spark: SparkSession, root: str) -> DataFrame:
+    """Semester grade point average of every student in every cohort run."""
+    return _gpa(spark, root).select(*GPA_COLUMNS)
+
+
+def classify_student(spark: SparkSession, root: str) -> DataFrame:
+    """Overall class, percentage and reported total points per student."""
+    return grading.classify_student(_gpa(spark, root)).select(
+        *STUDENT_KEY, "sgpa", "percentage", "total_cgp", "class"
+    )
+
+
+def rank_students(spark: SparkSession, root: str) -> DataFrame:
+    """Dense SGPA rank of every student within the cohort run."""
+    return grading.rank_students(_gpa(spark, root)).select(*STUDENT_KEY, "sgpa", "rank")
+
+
+def toppers(spark: SparkSession, root: str) -> DataFrame:
+    """Top three ranks of every cohort run, ties included, ordered by rank then name."""
+    ranked = grading.rank_students(_gpa(spark, root))
+    return (
+        grading.toppers(ranked)
+        .select(*STUDENT_KEY, "sgpa", "rank")
+        .orderBy(*COHORT_RUN, "rank", "student_name", "usn", "semester")
+    )
+
+
+def failed_students(spark: SparkSession, root: str) -> DataFrame:
+    """Students classed Fail, with the number failed in their cohort run."""
+    return grading.failed_students(grading.classify_student(_gpa(spark, root))).select(
+        *STUDENT_KEY, "sgpa", "n_failed_in_run"
+    )
+
+
+def grade_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per student of every cohort run: credits, points, SGPA, class and rank."""
+    return _graded(spark, root).select(*GRADE_COLUMNS)
+
+
+def result_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """One result-sheet row per student: subjects in card order, totals, class, rank."""
+    return _graded(spark, root, with_subjects=True).select(
+        *STUDENT_KEY,
+        "subjects",
+        "total_cgp",
+        "total_credits",
+        "sgpa",
+        "total_marks",
+        "percentage",
+        "class",
+        "rank",
+    )
+
+
+def regrade_after_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Grades recomputed from stored marks with hand corrections applied."""
+    corrected = mark_ops.apply_corrections(_t(spark, root, "marks"), _t(spark, root, "mark_edits"))
+    return grading.grade_cohorts(corrected, _t(spark, root, "subjects")).select(*GRADE_COLUMNS)
+
+
+# ------------------------------------------------------------------ reports
+
+
+def subject_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Result-count sheet: rows per class for each subject of each cohort run."""
+    return reports.subject_distribution(_t(spark, root, "marks")).select(*COUNT_COLUMNS)
+
+
+def subject_distribution_withheld(spark: SparkSession, root: str) -> DataFrame:
+    """Result-count sheet with withheld rows counted apart."""
+    return reports.subject_distribution(_t(spark, root, "marks"), withheld_bucket=True).select(*COUNT_COLUMNS)
+
+
+def subject_toppers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with the top three totals of each subject and cohort run, ties included."""
+    return reports.subject_toppers(_t(spark, root, "marks")).select(
+        "id", *COHORT_RUN, "subject_code", "usn", "student_name", "total_marks", "rank"
+    )
+
+
+def subject_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Mean total and pass rate per subject and scheme, and change from the previous scheme."""
+    return reports.subject_trends(_t(spark, root, "marks"))
+
+
+def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard line per cohort run."""
+    return reports.cohort_summary(_graded(spark, root)).select(
+        *COHORT_RUN, "n_students", "mean_sgpa", "n_fcd", "n_fc", "n_sc", "n_fail", "pass_rate", "top_sgpa"
+    )
+
+
+def department_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Pass rate per cohort over its newest run."""
+    return reports.department_pass_rates(_graded(spark, root))
+
+
+def pending_backlogs(spark: SparkSession, root: str) -> DataFrame:
+    """Failed subjects not yet cleared, judged by the latest attempt."""
+    return reports.pending_backlogs(_t(spark, root, "marks"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded more than 60 days after announcement, per cohort run."""
+    return reports.late_arrivals(_t(spark, root, "marks")).select(
+        *COHORT_RUN, "n_rows", "n_undated", "n_late", "max_delay_days"
+    )
+
+
+def approx_distinct_students(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct students per department and scheme (exact when small)."""
+    return reports.approx_distinct_students(_t(spark, root, "marks"))
+
+
+def approx_median_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of repaired totals per subject."""
+    return reports.approx_median_totals(_t(spark, root, "marks"))
+
+
+# ------------------------------------------------------------------ history
+
+
+def record_sgpa_run(spark: SparkSession, root: str) -> DataFrame:
+    """SGPA history rows of every graded run."""
+    return history.sgpa_history_rows(_gpa(spark, root))
+
+
+def upsert_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with every graded result merged in."""
+    return history.upsert_ledger(_t(spark, root, "ledger"), _graded(spark, root)).select(*LEDGER_COLUMNS)
+
+
+def cumulative_gpa(spark: SparkSession, root: str) -> DataFrame:
+    """CGPA up to semester 6 stamped on every ledger row it covers."""
+    return history.cumulative_gpa(_t(spark, root, "ledger"), upto=6).select("usn", "semester", "cgpa")
+
+
+def cgpa_report(spark: SparkSession, root: str) -> DataFrame:
+    """Student x semester SGPA report for semesters 1-6 with CGPA."""
+    return history.cgpa_report(_t(spark, root, "ledger"), upto=6)
+
+
+def cgpa_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger snapshot after merging graded results and restamping CGPA up to 8."""
+    merged = history.upsert_ledger(_t(spark, root, "ledger"), _graded(spark, root))
+    return history.cumulative_gpa(merged, upto=8).select(*LEDGER_COLUMNS)
+
+
+def latest_sgpa(spark: SparkSession, root: str) -> DataFrame:
+    """Newest recorded SGPA per student and semester."""
+    return history.latest_sgpa(_t(spark, root, "sgpa_history"))
+
+
+def student_history(spark: SparkSession, root: str) -> DataFrame:
+    """SGPA history of every enrolled student with one display name, in order."""
+    return history.student_history(_t(spark, root, "sgpa_history"), _t(spark, root, "roster")).orderBy(
+        "usn", "semester"
+    )
+
+
+def sgpa_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each student's newest SGPA from the previous semester."""
+    return history.sgpa_trend(_t(spark, root, "sgpa_history"))
+
+
+# ------------------------------------------------------------------ roster
+
+
+def name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Result names that differ from the roster name of the same seat number."""
+    return reconcile.name_mismatches(_t(spark, root, "marks"), _t(spark, root, "roster"))
+
+
+def unregistered_students(spark: SparkSession, root: str) -> DataFrame:
+    """Students with results whose seat number is not on the roster."""
+    return reconcile.unregistered_students(_t(spark, root, "marks"), _t(spark, root, "roster")).select(
+        "usn", "student_name", "n_rows"
+    )
+
+
+def missing_results(spark: SparkSession, root: str) -> DataFrame:
+    """Roster students with no result in groups that produced results."""
+    return reconcile.missing_results(_t(spark, root, "marks"), _t(spark, root, "roster")).select(
+        "usn", "student_name", "department", "scheme"
+    )
+
+
+def reconcile_roster(spark: SparkSession, root: str) -> DataFrame:
+    """All roster findings in one report."""
+    return reconcile.reconcile_roster(_t(spark, root, "marks"), _t(spark, root, "roster"))
+
+
+def headcount_check(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct students with marks against roster rows per department and scheme."""
+    return reconcile.headcount_check(_t(spark, root, "marks"), _t(spark, root, "roster")).select(
+        "department", "scheme", "n_extracted", "n_roster", "difference"
+    )
+
+
+# ------------------------------------------------------------------ syllabus
+
+
+def syllabus_sections(spark: SparkSession, root: str) -> DataFrame:
+    """One section per subject-code mention of every syllabus."""
+    return syllabus.syllabus_sections(_t(spark, root, "syllabi"))
+
+
+def section_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Printed title of every subject-code mention."""
+    return syllabus.section_titles(_t(spark, root, "syllabi"))
+
+
+def dedupe_sections(spark: SparkSession, root: str) -> DataFrame:
+    """One section per code per syllabus, titles used once."""
+    return syllabus.dedupe_sections(syllabus.titled_sections(_t(spark, root, "syllabi"))).select(
+        "syllabus_id", "subject_code", "mention_pos", "title", "section"
+    )
+
+
+def subject_semester(spark: SparkSession, root: str) -> DataFrame:
+    """Kept syllabus subjects of semesters 3-8 with their semester."""
+    return syllabus.syllabus_subjects(_t(spark, root, "syllabi")).select(
+        "syllabus_id", "subject_code", "semester", "mention_pos", "title"
+    )
+
+
+def clean_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Valid labelled words counted per label."""
+    return diff.clean_terms(_t(spark, root, "terms"))
+
+
+def invalid_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined labelled rows with the reason."""
+    return diff.invalid_terms(_t(spark, root, "terms"))
+
+
+def term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Token vocabulary of the labelled words with document and occurrence counts."""
+    return diff.term_counts(_t(spark, root, "terms"))
+
+
+def _model(spark, root):
+    terms = _t(spark, root, "terms")
+    diff.check_terms(terms)
+    return diff.train_difficulty_model(terms)
+
+
+def train_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
+    """Label the trained classifier gives every vocabulary token."""
+    terms = _t(spark, root, "terms")
+    return diff.vocabulary_predictions(_model(spark, root), terms)
+
+
+def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy of the word difficulty classifier."""
+    return diff.evaluate_model(_model(spark, root))
+
+
+def _scored(spark, root):
+    subjects = syllabus.syllabus_subjects(_t(spark, root, "syllabi"))
+    return diff.score_difficulty(subjects, _model(spark, root))
+
+
+def score_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Word count and difficulty score of every kept syllabus subject."""
+    return _scored(spark, root).select("syllabus_id", "subject_code", "semester", "word_count", "score")
+
+
+def rank_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects of each syllabus semester ranked hardest first."""
+    return diff.rank_difficulty(_scored(spark, root)).select(
+        "syllabus_id", "semester", "subject_code", "title", "score", "rank"
+    )
+
+
+def syllabus_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Difficulty job result: every kept subject with words, score and rank."""
+    return diff.rank_difficulty(_scored(spark, root)).select(
+        "syllabus_id", "semester", "subject_code", "title", "word_count", "score", "rank"
+    )
+
+
+def difficulty_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Hardest, easiest and ranked list per syllabus and semester 3-8."""
+    ranked = diff.rank_difficulty(_scored(spark, root))
+    return diff.difficulty_summary(ranked, _t(spark, root, "syllabi"))
+
+
+def stored_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """The newest saved analysis per syllabus and semester."""
+    return diff.stored_difficulty(_t(spark, root, "difficulty_runs"))
+
