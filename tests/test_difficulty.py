@@ -61,9 +61,13 @@ def test_score_and_rank(spark, model):
     syllabi = spark.createDataFrame([(7, "CSE", 2021, "s.pdf", dt.datetime(2024, 1, 1), text)], SYLLABI)
     scored = diff.score_difficulty(syllabus.syllabus_subjects(syllabi), model)
     ranked = {r.subject_code: r for r in diff.rank_difficulty(scored).collect()}
-    assert (ranked["21CS31"].score, ranked["21CS31"].rank) == (2, 1)
-    assert (ranked["21CS32"].score, ranked["21CS32"].rank) == (1, 2)
-    assert ranked["21CS41"].rank == 1
+    # Words with no known token take the label of an empty document.
+    empty = model.predict(spark.createDataFrame([("",)], "text string")).first().predicted
+    # 21CS31: algorithm, recursion + unknown 21CS31, -1, Submodule, BETA, Course, Code.
+    assert (ranked["21CS31"].score, ranked["21CS31"].rank) == (2 + 6 * empty, 1)
+    # 21CS32: algorithm + unknown 21CS32, -1, GAMMA, Course, Code.
+    assert (ranked["21CS32"].score, ranked["21CS32"].rank) == (1 + 5 * empty, 2)
+    assert (ranked["21CS41"].score, ranked["21CS41"].rank) == (2 * empty, 1)
     # "Module-1" leaves "-1" and "Submodule" is kept whole ("Module" is case-sensitive).
     assert ranked["21CS31"].word_count == 9
     summary = {r.semester: r for r in diff.difficulty_summary(diff.rank_difficulty(scored), syllabi).collect()}
