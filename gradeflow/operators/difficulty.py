@@ -29,6 +29,7 @@ from gradeflow.functions.text import WS
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 SEED = 42
 TRAIN_FRACTION = 0.8
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 # ------------------------------------------------------------ labelled terms
@@ -131,17 +132,37 @@ def train_difficulty_model(terms: DataFrame, seed: int = SEED, max_iter: int = 1
     valid = valid_terms(terms).select(F.col("text").alias("__doc"), F.col("label").cast("double").alias("label"))
     tokenizer = RegexTokenizer(inputCol="__doc", outputCol="tokens", pattern=TOKEN, gaps=False, toLowercase=True, minTokenLength=1)
     tokenized = tokenizer.transform(valid)
+    # No cap on the vocabulary: every token of a valid row gets a weight.
     n_tokens = tokenized.select(F.explode("tokens")).distinct().count()
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(1, n_tokens), minDF=1.0).fit(
         tokenized
     )
     train, test = valid.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed=seed)
-    features = vectorizer.transform(tokenizer.transform(train))
-    n_train = features.count()
+    # Identical training rows are merged into one weighted row. LinearSVC
+    # divides the weighted hinge loss by the weight sum, so the objective is
+    # exactly that of the unmerged rows, while every solver pass reads only
+    # the distinct (text, label) pairs, however often a word repeats.
+    weighted = train.groupBy("__doc", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    stats = weighted.agg(F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("n")).first()
+    n_train = stats["n"] or 0
+    # Each solver pass is one Spark job over these rows: size the partitions by
+    # row count, so small vocabularies do not pay for many near-empty tasks.
+    n_parts = max(1, -(-stats["rows"] // ROWS_PER_TRAINING_PARTITION))
+    features = (
+        vectorizer.transform(tokenizer.transform(weighted.repartition(n_parts)))
+        .select("features", "label", "weight")
+        .cache()
+    )
     svm = LinearSVC(
-        featuresCol="features", labelCol="label", regParam=1.0 / max(1, n_train), standardization=False, maxIter=max_iter
+        featuresCol="features",
+        labelCol="label",
+        weightCol="weight",
+        regParam=1.0 / max(1.0, n_train),
+        standardization=False,
+        maxIter=max_iter,
     ).fit(features)
-    return DifficultyModel(PipelineModel(stages=[tokenizer, vectorizer, svm]), train, test, n_train)
+    features.unpersist()
+    return DifficultyModel(PipelineModel(stages=[tokenizer, vectorizer, svm]), train, test, int(n_train))
 
 
 def vocabulary_predictions(model: DifficultyModel, terms: DataFrame) -> DataFrame:

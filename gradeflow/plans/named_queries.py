@@ -14,7 +14,7 @@ from gradeflow.operators import cards as card_ops
 from gradeflow.operators import difficulty as diff
 from gradeflow.operators import grading, history, marks as mark_ops, reconcile, reports, syllabus, uploads
 from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
-from gradeflow.sources.tables import read_table
+from gradeflow.sources.tables import read_table, table_path
 
 GPA_COLUMNS = (*STUDENT_KEY, "total_credits", "credit_points", "total_marks", "has_fail", "sgpa")
 GRADE_COLUMNS = (*GPA_COLUMNS, "total_cgp", "percentage", "class", "rank")
@@ -438,10 +438,18 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
     return diff.term_counts(_t(spark, root, "terms"))
 
 
+# Fitted classifiers, per session and terms table: the difficulty queries
+# share one model instead of retraining it for every query.
+_MODELS: dict = {}
+
+
 def _model(spark, root):
-    terms = _t(spark, root, "terms")
-    diff.check_terms(terms)
-    return diff.train_difficulty_model(terms)
+    key = (id(spark), table_path(root, "terms"))
+    if key not in _MODELS:
+        terms = _t(spark, root, "terms")
+        diff.check_terms(terms)
+        _MODELS[key] = diff.train_difficulty_model(terms)
+    return _MODELS[key]
 
 
 def train_difficulty_model(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,15 @@ REPORT_TABLES = ("result_sheet", "result_counts", "toppers")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    The rows are first rebalanced on the partition columns, so each output
+    partition is written by few tasks (few files) while AQE still splits a
+    partition that is too large across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
