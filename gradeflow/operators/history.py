@@ -19,6 +19,9 @@ LEDGER_COLUMNS = ("usn", "student_name", "department", "semester", "scheme", "sg
 UPDATE_ORDER = ("run_id", "department", "scheme", "cohort_semester", "student_name")
 
 
+SGPA_HISTORY_COLUMNS = ("run_id", "department", "scheme", "cohort_semester", "usn", "semester", "student_name", "sgpa")
+
+
 def sgpa_history_rows(gpa: DataFrame) -> DataFrame:
     """History rows of one or more grading runs: one per semester_gpa row."""
     return gpa.select(

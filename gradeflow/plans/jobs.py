@@ -58,6 +58,35 @@ def grade_and_report(
     )
 
 
+def write_result_sheet(spark: SparkSession, sheet: DataFrame, root: str) -> DataFrame:
+    """Write the result sheet partitioned by cohort and return it as written.
+
+    Rewriting a cohort replaces that cohort's previous sheet and leaves every
+    other cohort's sheet in place.
+    """
+    sinks.write_partitioned(sheet, root, list(COHORT))
+    return sinks.read_cohort_table(spark, root)
+
+
+def record_sgpa_runs(spark: SparkSession, gpa: DataFrame, history_path: str) -> DataFrame:
+    """Append the SGPA rows of every graded run to the history, one partition per run.
+
+    A retried run rewrites only its own partition, so recording a run twice
+    leaves one copy of its rows and never touches older versions.
+    """
+    sinks.append_history(history.sgpa_history_rows(gpa), history_path, "run_id")
+    return sinks.read_cohort_table(spark, history_path)
+
+
+def merge_ledger(
+    spark: SparkSession, ledger: DataFrame, results: DataFrame, snapshot_path: str, source_paths=()
+) -> DataFrame:
+    """Merge graded results into the ledger and write the merged snapshot to a new location."""
+    merged = history.upsert_ledger(ledger, results).select(*history.LEDGER_COLUMNS)
+    sinks.write_snapshot(merged, snapshot_path, source_paths)
+    return spark.read.parquet(snapshot_path)
+
+
 def refresh_ledger(ledger: DataFrame, results: DataFrame, snapshot_path: str, upto: int = 8, source_paths=()) -> None:
     """Fold graded results into the ledger, restamp CGPA and write a new snapshot."""
     merged = history.upsert_ledger(ledger, results)
@@ -65,6 +94,52 @@ def refresh_ledger(ledger: DataFrame, results: DataFrame, snapshot_path: str, up
     sinks.write_snapshot(stamped, snapshot_path, source_paths)
 
 
+def correct_marks(marks: DataFrame, edits: DataFrame, orphan_report_path: str) -> DataFrame:
+    """Marks with hand edits applied; edits that name no mark are written to a report."""
+    mark_ops.orphan_edits(marks, edits).write.mode("errorifexists").parquet(orphan_report_path)
+    return mark_ops.apply_corrections(marks, edits)
+
+
+def extract_card_marks(cards: DataFrame, quarantine_path: str, strict: bool = True) -> DataFrame:
+    """Printed marks rows of every card; rejected lines go to a quarantine table.
+
+    The quarantine is partitioned by upload run and keeps each line's card
+    path and line number, so a re-extracted run replaces its own lines only.
+    """
+    sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, "run_id")
+    return card_ops.card_marks(cards, strict=strict)
+
+
+def validate_terms(terms: DataFrame, quarantine_path: str) -> DataFrame:
+    """Check the labelled terms, quarantine invalid rows and count the valid ones.
+
+    Fails when no valid row remains or one of the two labels is absent, since
+    no classifier can be trained then. Invalid rows are written with their
+    reason.
+    """
+    diff.check_terms(terms)
+    diff.invalid_terms(terms).write.mode("errorifexists").parquet(quarantine_path)
+    return diff.clean_terms(terms)
+
+
+def save_difficulty_model(spark: SparkSession, model: diff.DifficultyModel, terms: DataFrame, root: str) -> DataFrame:
+    """Save the fitted pipeline and its vocabulary with each token's label.
+
+    The pipeline (tokenizer, vocabulary, SVM) goes to ``root/pipeline`` for
+    reuse by later scoring runs; the vocabulary table to ``root/vocabulary``.
+    """
+    base = root.rstrip("/")
+    model.save(f"{base}/pipeline")
+    diff.vocabulary_predictions(model, terms).write.mode("errorifexists").parquet(f"{base}/vocabulary")
+    return spark.read.parquet(f"{base}/vocabulary")
+
+
+def append_difficulty_summary(spark: SparkSession, summary: DataFrame, history_path: str, run_id: int) -> DataFrame:
+    """Append one analysis run's per-syllabus, per-semester summaries to the history."""
+    sinks.append_history(summary.withColumn("run_id", F.lit(run_id).cast("long")), history_path, "run_id")
+    return sinks.read_cohort_table(spark, history_path).filter(F.col("run_id") == run_id)
+
+
 def admit_and_log(manifest: DataFrame, log_path: str, admitted_path: str) -> DataFrame:
     """Judge the manifest, log every batch's decisions and file accepted rows.
 
@@ -118,16 +193,23 @@ class DifficultyOutputs:
 
 
 def run_syllabus_difficulty(
-    terms: DataFrame, syllabi: DataFrame, model_path: str, history_path: str, run_id: int
+    terms: DataFrame,
+    syllabi: DataFrame,
+    model_path: str,
+    history_path: str,
+    run_id: int,
+    model: diff.DifficultyModel | None = None,
 ) -> DifficultyOutputs:
     """Train, save and evaluate the classifier, then rank every syllabus.
 
     Validates the labelled terms, saves the fitted pipeline to ``model_path``,
     reports hold-out accuracy and appends one summary per syllabus and
-    semester to the difficulty history under ``run_id``.
+    semester to the difficulty history under ``run_id``. A model already
+    fitted on the same terms may be passed to skip the training.
     """
     diff.check_terms(terms)
-    model = diff.train_difficulty_model(terms)
+    if model is None:
+        model = diff.train_difficulty_model(terms)
     model.save(model_path)
     accuracy = diff.evaluate_model(model).first()["accuracy"]
     ranked = diff.rank_difficulty(diff.score_difficulty(syllabus.syllabus_subjects(syllabi), model))

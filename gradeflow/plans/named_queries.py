@@ -4,17 +4,28 @@ Each function takes ``(spark, root)``, where ``root`` is a folder holding the
 tables as ``<name>.parquet``, and returns a DataFrame with the documented
 columns. The functions wire tables into operators and select the output
 columns; the work itself lives in ``gradeflow.operators``.
+
+Queries that stand for a whole job (grading, history, corrections, uploads,
+the difficulty analysis) also carry out the job's writes, through
+``gradeflow.plans.jobs``: every call writes into a fresh folder under the
+session's shared folder (``spark.checkpoint.dir``) and returns what it wrote,
+read back, so the result is computed once and its lineage is cut.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.operators import cards as card_ops
 from gradeflow.operators import difficulty as diff
 from gradeflow.operators import grading, history, marks as mark_ops, reconcile, reports, syllabus, uploads
+from gradeflow.plans import jobs
 from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
-from gradeflow.sources.tables import read_table, table_path
+from gradeflow.session import new_shared_path
+from gradeflow.sources import sinks
+from gradeflow.sources.tables import read_table, stream_table, table_path
+from gradeflow.streaming import monitors
 
 GPA_COLUMNS = (*STUDENT_KEY, "total_credits", "credit_points", "total_marks", "has_fail", "sgpa")
 GRADE_COLUMNS = (*GPA_COLUMNS, "total_cgp", "percentage", "class", "rank")
@@ -50,6 +61,11 @@ def _gpa(spark, root) -> DataFrame:
     return grading.semester_gpa(grading.grade_marks(_t(spark, root, "marks"), _t(spark, root, "subjects")))
 
 
+def _out(spark, name: str) -> str:
+    """A fresh output folder for one run of a job."""
+    return new_shared_path(spark, name)
+
+
 # ------------------------------------------------------------------ cards
 
 
@@ -68,8 +84,9 @@ def card_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_marks(spark: SparkSession, root: str) -> DataFrame:
-    """Printed marks rows of every card, malformed lines rejected."""
-    return card_ops.card_marks(_t(spark, root, "cards"), strict=True).select(*CARD_ROW_COLUMNS)
+    """Printed marks rows of every card; malformed lines are quarantined with their card path."""
+    extracted = jobs.extract_card_marks(_t(spark, root, "cards"), _out(spark, "card_line_quarantine"), strict=True)
+    return extracted.select(*CARD_ROW_COLUMNS)
 
 
 def card_marks_lenient(spark: SparkSession, root: str) -> DataFrame:
@@ -111,15 +128,26 @@ def rejected_card_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject each submitted file, with reason and target folder."""
-    return uploads.admit_uploads(_t(spark, root, "uploads")).select(
+    """Accept or reject each submitted file; log every batch and file the accepted ones."""
+    out = _out(spark, "uploads")
+    jobs.admit_and_log(_t(spark, root, "uploads"), f"{out}/log", f"{out}/admitted")
+    return sinks.read_cohort_table(spark, f"{out}/log").select(
         "upload_id", "run_id", "file_name", "target_path", "accepted", "reject_reason"
     )
 
 
 def upload_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Files submitted per UTC day and cohort (final state of the live monitor)."""
-    return uploads.upload_window_counts(_t(spark, root, "uploads"))
+    """Files submitted per UTC day and cohort, counted by the streaming monitor.
+
+    The uploads table is read as a stream and drained (available-now
+    trigger); the counts table the monitor maintains is returned. Its
+    checkpoint lets a restarted monitor resume without counting a file twice.
+    """
+    out = _out(spark, "upload_monitor")
+    monitors.monitor_uploads(stream_table(spark, root, "uploads"), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/counts").select(
+        "window_start", "department", "scheme", "cohort_semester", "n_files", "n_pdf"
+    )
 
 
 # ------------------------------------------------------------------ marks
@@ -138,8 +166,15 @@ def repair_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_subjects(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue plus a new row for every unknown marks code."""
-    return mark_ops.register_subjects(_t(spark, root, "subjects"), _t(spark, root, "marks")).select(
+    """The catalogue plus a new row for every unknown marks code.
+
+    Writes the extended catalogue and, beside it, the cohort runs whose marks
+    use a new code and so need regrading.
+    """
+    out = _out(spark, "catalogue")
+    to_regrade = jobs.extend_catalogue(_t(spark, root, "subjects"), _t(spark, root, "marks"), f"{out}/subjects")
+    to_regrade.write.parquet(f"{out}/regrade_needed")
+    return spark.read.parquet(f"{out}/subjects").select(
         "id", "subject_code", "subject_name", "credits", "year", "semester"
     )
 
@@ -150,8 +185,14 @@ def latest_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_marks(spark: SparkSession, root: str) -> DataFrame:
-    """Lowest id and copy count of every group of stored copies."""
-    return mark_ops.dedupe_marks(_t(spark, root, "marks")).select("id", "copies")
+    """Lowest id and copy count of every group of stored copies.
+
+    Writes the de-duplicated marks table (one row per copy group, with its
+    copy count) and returns the kept ids from it.
+    """
+    path = _out(spark, "marks_deduplicated")
+    mark_ops.dedupe_marks(_t(spark, root, "marks")).write.parquet(path)
+    return spark.read.parquet(path).select("id", "copies")
 
 
 def attach_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -169,10 +210,11 @@ def unknown_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Stored marks with the latest hand edit of each row applied."""
-    return mark_ops.apply_corrections(_t(spark, root, "marks"), _t(spark, root, "mark_edits")).select(
-        "id", "internal_marks", "external_marks", "total_marks", "result", "edited", "edit_seq"
+    """Stored marks with the latest hand edit of each row applied; orphan edits are reported."""
+    corrected = jobs.correct_marks(
+        _t(spark, root, "marks"), _t(spark, root, "mark_edits"), _out(spark, "orphan_edits")
     )
+    return corrected.select("id", "internal_marks", "external_marks", "total_marks", "result", "edited", "edit_seq")
 
 
 def orphan_edits(spark: SparkSession, root: str) -> DataFrame:
@@ -232,13 +274,27 @@ def failed_students(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Per student of every cohort run: credits, points, SGPA, class and rank."""
-    return _graded(spark, root).select(*GRADE_COLUMNS)
+    """Per student of every cohort run: credits, points, SGPA, class and rank.
+
+    Runs the grading job: writes the result sheet, subject result counts and
+    toppers per cohort run and appends the SGPA history, then returns the
+    graded students from the written sheet.
+    """
+    out = _out(spark, "grading")
+    written = jobs.grade_and_report(
+        spark, _t(spark, root, "marks"), _t(spark, root, "subjects"), f"{out}/reports", f"{out}/sgpa_history"
+    )
+    return written.sheet.select(*GRADE_COLUMNS)
 
 
 def result_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """One result-sheet row per student: subjects in card order, totals, class, rank."""
-    return _graded(spark, root, with_subjects=True).select(
+    """One result-sheet row per student: subjects in card order, totals, class, rank.
+
+    The sheet is written partitioned by cohort, replacing a cohort's previous
+    sheet, and returned as written.
+    """
+    written = jobs.write_result_sheet(spark, _graded(spark, root, with_subjects=True), _out(spark, "result_sheet"))
+    return written.select(
         *STUDENT_KEY,
         "subjects",
         "total_cgp",
@@ -252,9 +308,15 @@ def result_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regrade_after_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Grades recomputed from stored marks with hand corrections applied."""
-    corrected = mark_ops.apply_corrections(_t(spark, root, "marks"), _t(spark, root, "mark_edits"))
-    return grading.grade_cohorts(corrected, _t(spark, root, "subjects")).select(*GRADE_COLUMNS)
+    """Grades recomputed from stored marks with hand corrections applied.
+
+    The corrected marks are written as a new version of the table first and
+    graded from there.
+    """
+    regraded = jobs.correct_and_regrade(
+        _t(spark, root, "marks"), _t(spark, root, "mark_edits"), _t(spark, root, "subjects"), _out(spark, "marks_corrected")
+    )
+    return regraded.select(*GRADE_COLUMNS)
 
 
 # ------------------------------------------------------------------ reports
@@ -320,13 +382,20 @@ def approx_median_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_sgpa_run(spark: SparkSession, root: str) -> DataFrame:
-    """SGPA history rows of every graded run."""
-    return history.sgpa_history_rows(_gpa(spark, root))
+    """SGPA history rows of every graded run, appended to a history partitioned by run."""
+    written = jobs.record_sgpa_runs(spark, _gpa(spark, root), _out(spark, "sgpa_history"))
+    return written.select(*history.SGPA_HISTORY_COLUMNS)
 
 
 def upsert_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger with every graded result merged in."""
-    return history.upsert_ledger(_t(spark, root, "ledger"), _graded(spark, root)).select(*LEDGER_COLUMNS)
+    """The ledger with every graded result merged in, written as a new snapshot."""
+    return jobs.merge_ledger(
+        spark,
+        _t(spark, root, "ledger"),
+        _graded(spark, root),
+        _out(spark, "ledger"),
+        source_paths=[table_path(root, "ledger")],
+    ).select(*LEDGER_COLUMNS)
 
 
 def cumulative_gpa(spark: SparkSession, root: str) -> DataFrame:
@@ -340,9 +409,16 @@ def cgpa_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cgpa_history(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger snapshot after merging graded results and restamping CGPA up to 8."""
-    merged = history.upsert_ledger(_t(spark, root, "ledger"), _graded(spark, root))
-    return history.cumulative_gpa(merged, upto=8).select(*LEDGER_COLUMNS)
+    """Ledger snapshot after merging graded results and restamping CGPA up to 8.
+
+    The snapshot is written to a new location, never over the ledger it was
+    computed from, and returned as written.
+    """
+    path = _out(spark, "ledger")
+    jobs.refresh_ledger(
+        _t(spark, root, "ledger"), _graded(spark, root), path, upto=8, source_paths=[table_path(root, "ledger")]
+    )
+    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 
 def latest_sgpa(spark: SparkSession, root: str) -> DataFrame:
@@ -424,8 +500,8 @@ def subject_semester(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Valid labelled words counted per label."""
-    return diff.clean_terms(_t(spark, root, "terms"))
+    """Valid labelled words counted per label; invalid rows are quarantined with a reason."""
+    return jobs.validate_terms(_t(spark, root, "terms"), _out(spark, "terms_quarantine"))
 
 
 def invalid_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -453,9 +529,14 @@ def _model(spark, root):
 
 
 def train_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
-    """Label the trained classifier gives every vocabulary token."""
+    """Label the trained classifier gives every vocabulary token.
+
+    Saves the fitted pipeline and the vocabulary table, and returns the
+    vocabulary as saved.
+    """
     terms = _t(spark, root, "terms")
-    return diff.vocabulary_predictions(_model(spark, root), terms)
+    saved = jobs.save_difficulty_model(spark, _model(spark, root), terms, _out(spark, "difficulty_model"))
+    return saved.select("token", "predicted")
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
@@ -480,17 +561,42 @@ def rank_difficulty(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _next_analysis_run(spark, root) -> int:
+    """Run id for a new analysis: one past the newest stored analysis run."""
+    return _t(spark, root, "difficulty_runs").agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
+
+
 def syllabus_difficulty(spark: SparkSession, root: str) -> DataFrame:
-    """Difficulty job result: every kept subject with words, score and rank."""
-    return diff.rank_difficulty(_scored(spark, root)).select(
-        "syllabus_id", "semester", "subject_code", "title", "word_count", "score", "rank"
+    """Difficulty job result: every kept subject with words, score and rank.
+
+    Runs the whole job: validates the terms, saves the trained model, reports
+    hold-out accuracy and appends one summary per syllabus and semester to
+    the difficulty history under a new run id.
+    """
+    out = _out(spark, "difficulty")
+    result = jobs.run_syllabus_difficulty(
+        _t(spark, root, "terms"),
+        _t(spark, root, "syllabi"),
+        f"{out}/model",
+        f"{out}/history",
+        _next_analysis_run(spark, root),
+        model=_model(spark, root),
     )
+    return result.ranked.select("syllabus_id", "semester", "subject_code", "title", "word_count", "score", "rank")
 
 
 def difficulty_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Hardest, easiest and ranked list per syllabus and semester 3-8."""
+    """Hardest, easiest and ranked list per syllabus and semester 3-8.
+
+    The summaries are appended to the difficulty history under a new run id
+    and returned as written.
+    """
     ranked = diff.rank_difficulty(_scored(spark, root))
-    return diff.difficulty_summary(ranked, _t(spark, root, "syllabi"))
+    summary = diff.difficulty_summary(ranked, _t(spark, root, "syllabi"))
+    written = jobs.append_difficulty_summary(
+        spark, summary, _out(spark, "difficulty_history"), _next_analysis_run(spark, root)
+    )
+    return written.select(*summary.columns)
 
 
 def stored_difficulty(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is visible to all of its tasks.
+        path = tempfile.mkdtemp(prefix="gradeflow-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -23,6 +23,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name)).to(schema)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one stored table as a stream of its files, with its declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as a
+    single file is streamed from its parent folder, filtered to its file name,
+    because a file stream needs a folder to watch. Files added later are
+    picked up by the next trigger.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None) -> DataFrame:
     """Read a stored table from a relational database with its declared schema.
 

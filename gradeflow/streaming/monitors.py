@@ -45,8 +45,14 @@ def start_upload_monitor(
     reader = spark.readStream.schema(UPLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    agg = uploads.upload_window_counts(reader.parquet(source_dir))
-    return _start(agg, output_path, checkpoint_dir, available_now)
+    return monitor_uploads(reader.parquet(source_dir), output_path, checkpoint_dir, available_now)
+
+
+def monitor_uploads(
+    manifest_stream: DataFrame, output_path: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the per-day, per-cohort upload counts over a streaming manifest."""
+    return _start(uploads.upload_window_counts(manifest_stream), output_path, checkpoint_dir, available_now)
 
 
 def start_late_arrivals_monitor(
