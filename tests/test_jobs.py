@@ -101,3 +101,88 @@ def test_history_rows_keep_runs_apart(spark, sf0001):
     rows = history.sgpa_history_rows(gpa)
     key = ["run_id", "department", "scheme", "cohort_semester", "usn", "semester", "student_name"]
     assert rows.count() == rows.select(*key).distinct().count()
+
+
+def test_validate_terms_quarantines_and_fails_without_a_label(spark, scratch):
+    from gradeflow.schemas import TERMS
+
+    # Made-up labelled words: one valid row per label and three invalid rows.
+    rows = [("Proof", 1), ("loop", 0), (None, 1), ("   ", 0), ("graph", 7)]
+    terms = spark.createDataFrame(rows, TERMS)
+    counted = jobs.validate_terms(terms, f"{scratch}/quarantine")
+    assert sorted((r.word, r.label, r.n) for r in counted.collect()) == [("loop", 0, 1), ("proof", 1, 1)]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert reasons == ["bad_label", "empty_text", "null_text"]
+    one_label = spark.createDataFrame([("proof", 1), ("lemma", 1), (None, 0)], TERMS)
+    with pytest.raises(ValueError):
+        jobs.validate_terms(one_label, f"{scratch}/quarantine2")
+
+
+def test_card_lines_quarantined_with_their_path(spark, sf0001, scratch):
+    from gradeflow.operators import cards as card_ops
+
+    cards = read_table(spark, sf0001, "cards")
+    extracted = jobs.extract_card_marks(cards, f"{scratch}/quarantine")
+    assert extracted.count() == card_ops.card_marks(cards).count()
+    quarantined = sinks.read_cohort_table(spark, f"{scratch}/quarantine")
+    n_lines = quarantined.count()
+    assert n_lines == card_ops.rejected_lines(cards).count()
+    assert quarantined.filter(F.col("path").isNull()).count() == 0
+    # Extracting the same runs again replaces their quarantined lines.
+    jobs.extract_card_marks(cards, f"{scratch}/quarantine").count()
+    assert sinks.read_cohort_table(spark, f"{scratch}/quarantine").count() == n_lines
+
+
+def test_recording_a_run_twice_keeps_one_copy(spark, sf0001, scratch):
+    gpa = grading.semester_gpa(grading.grade_marks(read_table(spark, sf0001, "marks"), read_table(spark, sf0001, "subjects")))
+    first = jobs.record_sgpa_runs(spark, gpa, f"{scratch}/hist").count()
+    assert first == gpa.count()
+    newest = gpa.agg(F.max("run_id")).first()[0]
+    again = jobs.record_sgpa_runs(spark, gpa.filter(F.col("run_id") == newest), f"{scratch}/hist")
+    assert again.count() == first
+
+
+def test_corrections_report_orphan_edits(spark, sf0001, scratch):
+    marks, edits = read_table(spark, sf0001, "marks"), read_table(spark, sf0001, "mark_edits")
+    corrected = jobs.correct_marks(marks, edits, f"{scratch}/orphans")
+    assert corrected.count() == marks.count()
+    orphans = spark.read.parquet(f"{scratch}/orphans")
+    ids = {r.id for r in marks.select("id").collect()}
+    expected = {r.edit_seq for r in edits.collect() if r.mark_id not in ids}
+    assert {r.edit_seq for r in orphans.collect()} == expected
+
+
+def test_saved_model_reloads_with_its_vocabulary(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+
+    from gradeflow.operators import difficulty as diff
+
+    terms = read_table(spark, sf0001, "terms")
+    model = diff.train_difficulty_model(terms)
+    saved = jobs.save_difficulty_model(spark, model, terms, f"{scratch}/model")
+    assert saved.count() == len(model.vocabulary)
+    reloaded = PipelineModel.load(f"{scratch}/model/pipeline")
+    assert reloaded.stages[1].vocabulary == model.vocabulary
+
+
+def test_job_queries_write_under_the_shared_folder(spark, sf0001):
+    from gradeflow.plans import named_queries
+    from gradeflow.session import shared_dir
+
+    base = shared_dir(spark).replace("file:", "")
+    before = set(os.listdir(base))
+    graded = named_queries.grade_cohorts(spark, sf0001)
+    assert graded.count() > 0
+    made = sorted(set(os.listdir(base)) - before)
+    assert len(made) == 1 and made[0].startswith("grading-")
+    assert sorted(os.listdir(f"{base}/{made[0]}/reports")) == ["result_counts", "result_sheet", "toppers"]
+
+
+def test_upload_monitor_streams_the_stored_table(spark, sf0001):
+    from gradeflow.operators import uploads
+    from gradeflow.plans import named_queries
+    from tests.compare import spark_rows
+
+    got = named_queries.upload_window_counts(spark, sf0001)
+    want = uploads.upload_window_counts(read_table(spark, sf0001, "uploads")).select(*got.columns)
+    assert spark_rows(got) == spark_rows(want)
