@@ -96,6 +96,10 @@ def semester_gpa(graded: DataFrame, with_subjects: bool = False) -> DataFrame:
     ]
     if with_subjects:
         aggs.append(F.collect_list(F.struct("path", "row_pos", "id", *SUBJECT_FIELDS)).alias("_rows"))
+        # The subject list keeps every row, so combining rows before the
+        # shuffle saves no bytes; shuffle the rows by student instead and
+        # build the lists in parallel after the exchange.
+        rows = rows.repartition(*STUDENT_KEY)
     out = rows.groupBy(*STUDENT_KEY).agg(*aggs).withColumn(
         "sgpa", sgpa(F.col("credit_points"), F.col("total_credits"))
     )

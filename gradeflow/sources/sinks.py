@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
+from gradeflow.sources.tables import path_exists
 
 REPORT_TABLES = ("result_sheet", "result_counts", "toppers")
 
@@ -23,16 +24,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
 
     The rows are first rebalanced on the partition columns, so each output
     partition is written by few tasks (few files) while AQE still splits a
-    partition that is too large across several tasks.
+    partition that is too large across several tasks. A table that does not
+    exist yet is written directly; replacing partitions of an existing one
+    goes through dynamic partition overwrite, whose commit moves every
+    written partition once more.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path)
-    )
+    writer = df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).format(fmt)
+    if not path_exists(df.sparkSession, path):
+        writer.mode("errorifexists").save(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def append_history(df: DataFrame, path: str, version_col: str = "run_id") -> None:
