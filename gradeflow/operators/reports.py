@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from gradeflow import policy
 from gradeflow.functions import is_fail_result, is_withheld_result, norm_code, utc_date
 from gradeflow.operators.grading import classify_subject, dense_rank_within
-from gradeflow.operators.marks import repair_marks
+from gradeflow.operators.joins import broadcast_if_small
+from gradeflow.operators.marks import catalogue_credits, repair_marks
 from gradeflow.schemas import COHORT, COHORT_RUN
 
 CLASS_COUNTS = (("n_fcd", "FCD"), ("n_fc", "FC"), ("n_sc", "SC"), ("n_fail", "Fail"))
@@ -207,3 +208,59 @@ def approx_median_totals(marks: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].cast("int").alias("median"),
         F.col("q")[2].cast("int").alias("q3"),
     )
+
+
+def student_backlog_summary(marks: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Per student with pending backlogs: how many, the credits they carry, since when.
+
+    Built on ``pending_backlogs``: n_backlogs = subjects whose latest attempt
+    failed; backlog_credits = their catalogue credits (0 for an unknown code);
+    failed_attempts = failed rows over those subjects; oldest_last_date = the
+    earliest latest-attempt date (NULL when none is dated); codes = the
+    subject codes in ascending order. The per-subject table is grouped by
+    student, so a student with many rows costs one partial aggregate per task.
+    """
+    catalogue = broadcast_if_small(catalogue_credits(subjects), bound=subjects)
+    pending = pending_backlogs(marks).join(catalogue, F.col("subject_code") == F.col("code_key"), "left")
+    return pending.groupBy("usn").agg(
+        F.count(F.lit(1)).alias("n_backlogs"),
+        F.sum(F.coalesce(F.col("catalogue_credits"), F.lit(0)).cast("long")).alias("backlog_credits"),
+        F.sum("failed_attempts").alias("failed_attempts"),
+        F.min("last_date").alias("oldest_last_date"),
+        F.array_sort(F.collect_list("subject_code")).alias("codes"),
+    )
+
+
+def subject_pass_history(marks: DataFrame) -> DataFrame:
+    """Follow each subject of a cohort across its runs (revaluations, late cards).
+
+    Per (department, scheme, cohort_semester, normalised subject code): the
+    number of runs that graded it; the first and the newest run with their
+    row counts, failed rows (result exactly 'F') and pass rates; and the change
+    in pass rate from the first run to the newest. Runs are first reduced to
+    per-run counts, a table of at most one row per run and subject.
+    """
+    fail = is_fail_result(F.col("result"))
+    per_run = marks.groupBy(*COHORT_RUN, norm_code(F.col("subject_code")).alias("subject_code")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(fail).alias("n_failed")
+    )
+    run = F.struct("run_id", "n_rows", "n_failed")
+    history = per_run.groupBy(*COHORT, "subject_code").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.min(run).alias("first"), F.max(run).alias("newest")
+    )
+
+    def rate(side: str):
+        return (F.lit(1.0) - F.col(f"{side}.n_failed") / F.col(f"{side}.n_rows")).alias(f"{side}_pass_rate")
+
+    first_rate, newest_rate = rate("first"), rate("newest")
+    return history.select(
+        *COHORT,
+        "subject_code",
+        "n_runs",
+        F.col("first.run_id").alias("first_run_id"),
+        first_rate,
+        F.col("newest.run_id").alias("newest_run_id"),
+        F.col("newest.n_rows").alias("n_rows"),
+        F.col("newest.n_failed").alias("n_failed"),
+        newest_rate,
+    ).withColumn("pass_rate_change", F.col("newest_pass_rate") - F.col("first_pass_rate"))

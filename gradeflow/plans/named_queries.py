@@ -361,6 +361,18 @@ def pending_backlogs(spark: SparkSession, root: str) -> DataFrame:
     return reports.pending_backlogs(_t(spark, root, "marks"))
 
 
+def student_backlog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: pending backlogs, the credits they carry and the oldest one."""
+    return reports.student_backlog_summary(_t(spark, root, "marks"), _t(spark, root, "subjects")).select(
+        "usn", "n_backlogs", "backlog_credits", "failed_attempts", "oldest_last_date", "codes"
+    )
+
+
+def subject_pass_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each cohort subject's pass rate in its first and newest run, and the change."""
+    return reports.subject_pass_history(_t(spark, root, "marks"))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded more than 60 days after announcement, per cohort run."""
     return reports.late_arrivals(_t(spark, root, "marks")).select(

@@ -110,6 +110,22 @@ GRADE_COHORTS_SQL = f"""{_GRADING}
 SELECT department, scheme, cohort_semester, run_id, semester, usn, student_name, total_credits, credit_points,
        total_marks, has_fail, sgpa, total_cgp, percentage, class, rank FROM ranked"""
 
+RECORD_SGPA_RUN_SQL = f"""{_GRADING}
+SELECT run_id, department, scheme, cohort_semester, usn, semester, student_name, sgpa FROM gpa2"""
+
+RESULT_SHEET_SQL = f"""{_GRADING},
+lists AS (
+  SELECT department, scheme, cohort_semester, run_id, coalesce(semester, 0) AS semester, usn, student_name,
+    list(struct_pack(subject_code := subject_code, subject_name := subject_name,
+                     internal_marks := internal_marks, external_marks := ext_r, total_marks := total_r,
+                     result := result_r, credits := credits, grade_point := gp,
+                     credit_points := CASE WHEN result_r = 'F' THEN 0 ELSE credits * gp END)
+         ORDER BY path, row_pos, id) AS subjects
+  FROM graded GROUP BY ALL)
+SELECT department, scheme, cohort_semester, run_id, semester, usn, student_name, l.subjects, total_cgp,
+       total_credits, sgpa, total_marks, percentage, class, rank
+FROM ranked JOIN lists l USING (department, scheme, cohort_semester, run_id, semester, usn, student_name)"""
+
 REGRADE_AFTER_CORRECTIONS_SQL = GRADE_COHORTS_SQL.replace(
     "FROM marks m)",
     """FROM (
@@ -183,6 +199,32 @@ ordered AS (
 SELECT usn, code_key AS subject_code, attempts, failed_attempts, announced_date AS last_date, run_id AS last_run_id
 FROM ordered WHERE rn = 1 AND result = 'F'"""
 
+STUDENT_BACKLOG_SUMMARY_SQL = f"""WITH {_CATALOGUE},
+pending AS ({PENDING_BACKLOGS_SQL})
+SELECT usn, count(*) AS n_backlogs, sum(coalesce(c.credits, 0))::BIGINT AS backlog_credits,
+  sum(failed_attempts)::BIGINT AS failed_attempts, min(last_date) AS oldest_last_date,
+  list_sort(list(subject_code)) AS codes
+FROM pending p LEFT JOIN catalogue c ON c.code_key = p.subject_code GROUP BY usn"""
+
+SUBJECT_PASS_HISTORY_SQL = f"""
+WITH per_run AS (
+  SELECT department, scheme, cohort_semester, run_id, {_code('subject_code')} AS subject_code,
+    count(*) AS n_rows, count(*) FILTER (WHERE result = 'F') AS n_failed
+  FROM marks GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY department, scheme, cohort_semester, subject_code ORDER BY run_id) AS first_pos,
+    row_number() OVER (PARTITION BY department, scheme, cohort_semester, subject_code ORDER BY run_id DESC) AS last_pos,
+    count(*) OVER (PARTITION BY department, scheme, cohort_semester, subject_code) AS n_runs,
+    1.0 - n_failed / n_rows AS pass_rate
+  FROM per_run)
+SELECT f.department, f.scheme, f.cohort_semester, f.subject_code, f.n_runs, f.run_id AS first_run_id,
+  f.pass_rate AS first_pass_rate, l.run_id AS newest_run_id, l.n_rows, l.n_failed, l.pass_rate AS newest_pass_rate,
+  l.pass_rate - f.pass_rate AS pass_rate_change
+FROM ranked f JOIN ranked l
+  ON l.department IS NOT DISTINCT FROM f.department AND l.scheme IS NOT DISTINCT FROM f.scheme
+ AND l.cohort_semester IS NOT DISTINCT FROM f.cohort_semester AND l.subject_code IS NOT DISTINCT FROM f.subject_code
+WHERE f.first_pos = 1 AND l.last_pos = 1"""
+
 LATE_ARRIVALS_SQL = """
 SELECT department, scheme, cohort_semester, run_id, count(*) AS n_rows,
   count(*) FILTER (WHERE announced_date IS NULL) AS n_undated,
@@ -378,6 +420,16 @@ SELECT id, subject_name,
        '{_WS}+', ' ', 'g'), 100) AS clean_name
 FROM marks"""
 
+INVALID_TERMS_SQL = f"""
+SELECT * FROM (
+  SELECT text, label,
+    CASE WHEN text IS NULL THEN 'null_text' WHEN {_strip('text')} = '' THEN 'empty_text'
+         WHEN label IS NULL THEN 'null_label' WHEN label NOT IN (0, 1) THEN 'bad_label' END AS reason
+  FROM terms) WHERE reason IS NOT NULL"""
+
+ORPHAN_EDITS_SQL = """
+SELECT * FROM mark_edits e WHERE NOT EXISTS (SELECT 1 FROM marks m WHERE m.id = e.mark_id)"""
+
 TERM_COUNTS_SQL = """
 WITH d AS (SELECT regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}') AS tokens FROM terms WHERE text IS NOT NULL),
 u AS (SELECT tokens, unnest(list_distinct(tokens)) AS token FROM d)
