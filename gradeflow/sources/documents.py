@@ -52,6 +52,28 @@ def scan_documents(spark: SparkSession, root: str, extension: str = "pdf", cohor
     )
 
 
+def file_catalog(spark: SparkSession, root: str, extension: str = "pdf", cohort: tuple | None = None) -> DataFrame:
+    """List the documents of cohort folders without reading them.
+
+    One row per file with the extension (any letter case): path, cohort,
+    file name, the student key a result card carries in its name (the name up
+    to its first ``_``, or the name without extension when it has none), size
+    and modification time. Only the listing is read: the ``content`` column
+    is never selected, so the binary source opens no file.
+    """
+    files = scan_documents(spark, root, extension, cohort).drop("content")
+    name = F.substring_index(F.col("path"), "/", -1)
+    stem = F.regexp_replace(name, rf"(?i)\.{extension}\z", "")
+    return files.select(
+        "path",
+        *COHORT,
+        name.alias("file_name"),
+        F.when(F.contains(name, F.lit("_")), F.substring_index(name, "_", 1)).otherwise(stem).alias("usn"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def _decode_batches(decoder: Callable[[bytes], list[str]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

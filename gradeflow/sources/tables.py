@@ -9,6 +9,7 @@ Catalyst prunes every column a query does not use before the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.schemas import TABLES
 
@@ -56,6 +57,34 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
+def read_labelled_terms(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Read a CSV of labelled training words as the ``terms`` table (text, label).
+
+    With a header, the columns are ``text`` and ``label`` (any letter case),
+    or ``algorithm`` and ``1``: the names a headerless file gets when its
+    first row, the word "algorithm" labelled 1, is taken for a header. Either
+    pair is renamed to (text, label); a file with neither fails. With
+    ``header=False`` every row is data and the first two columns are taken.
+    A label that is not an integer becomes NULL, for validation to reject.
+    """
+    if not header:
+        raw = spark.read.option("header", False).csv(path)
+        if len(raw.columns) < 2:
+            raise ValueError(f"labelled terms need two columns, found {len(raw.columns)}")
+        text, label = raw.columns[:2]
+    else:
+        raw = spark.read.option("header", True).csv(path)
+        lower = {c.lower(): c for c in raw.columns}
+        pairs = [("text", "label"), ("algorithm", "1")]
+        found = next(((lower[t], lower[v]) for t, v in pairs if t in lower and v in lower), None)
+        if found is None:
+            raise ValueError(f"labelled terms need text and label columns, found {raw.columns}")
+        text, label = found
+    return raw.select(
+        F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").try_cast("int").alias("label")
+    ).to(TABLES["terms"])
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None) -> DataFrame:
     """Read a stored table from a relational database with its declared schema.
 
