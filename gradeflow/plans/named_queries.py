@@ -145,7 +145,7 @@ def upload_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     out = _out(spark, "upload_monitor")
     monitors.monitor_uploads(stream_table(spark, root, "uploads"), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select(
+    return monitors.read_counts(spark, f"{out}/counts").select(
         "window_start", "department", "scheme", "cohort_semester", "n_files", "n_pdf"
     )
 

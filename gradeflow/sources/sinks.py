@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
-from gradeflow.sources.tables import path_exists
+from gradeflow.sources.tables import file_system, path_exists
 
 REPORT_TABLES = ("result_sheet", "result_counts", "toppers")
 
@@ -78,6 +78,23 @@ PARTITION_TYPES = {
 }
 
 
+def latest_partition(spark: SparkSession, path: str, column: str) -> int:
+    """Greatest integer value of ``column`` among the partition folders of ``path``.
+
+    Only the folder listing is read, not the data.
+    """
+    fs, folder = file_system(spark, path)
+    prefix = f"{column}="
+    values = [
+        int(name[len(prefix):])
+        for name in (status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory())
+        if name.startswith(prefix)
+    ]
+    if not values:
+        raise FileNotFoundError(f"no {column} partition under {path}")
+    return max(values)
+
+
 def read_cohort_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned table back with its partition columns correctly typed."""
     df = spark.read.option("recursiveFileLookup", "false").parquet(path)

@@ -3,30 +3,44 @@
 The aggregations are the same functions the batch reports use. They run with
 no watermark, so a row is counted whenever it arrives, however late; state is
 one row per (day, cohort) or per cohort run, which stays small. Each trigger
-emits the complete aggregate and the sink replaces its table, so a restart
+emits the complete aggregate, written as a new version of the output table
+(partition ``batch_id``); a trigger replayed after a failure rewrites only its
+own version, and nothing else in the output folder is ever removed. A restart
 from the checkpoint resumes from the stored state and never double counts.
+``read_counts`` returns the newest version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators import reports, uploads
 from gradeflow.schemas import MARKS, UPLOADS
+from gradeflow.sources import sinks
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+VERSION = "batch_id"
+
+
+def _write_version(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_partitioned(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), path, [VERSION])
 
     return write
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete counts a monitor wrote to ``path``."""
+    newest = sinks.latest_partition(spark, path, VERSION)
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={newest}")
+
+
 def _start(agg: DataFrame, output_path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(output_path))
+        .foreachBatch(_write_version(output_path))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

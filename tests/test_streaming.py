@@ -42,8 +42,10 @@ def test_upload_monitor_restart_no_double_count(spark, sf0001, scratch):
     monitors.start_upload_monitor(*args).awaitTermination()
     manifest.filter(F.col("upload_id") > cut).write.parquet(f"{src}/b")
     monitors.start_upload_monitor(*args).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/counts")
+    got = monitors.read_counts(spark, f"{scratch}/counts")
     assert spark_rows(got) == spark_rows(uploads.upload_window_counts(manifest).select(*got.columns))
+    # Each trigger wrote its own version; earlier versions are kept, not removed.
+    assert len([d for d in os.listdir(f"{scratch}/counts") if d.startswith("batch_id=")]) >= 2
 
 
 def test_late_arrivals_stream_equals_batch(spark, sf0001, scratch):
@@ -52,7 +54,7 @@ def test_late_arrivals_stream_equals_batch(spark, sf0001, scratch):
     # Rows arrive in load order, in three files.
     marks.repartitionByRange(3, "loaded_at").write.parquet(src)
     monitors.start_late_arrivals_monitor(spark, src, f"{scratch}/late", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/late")
+    got = monitors.read_counts(spark, f"{scratch}/late")
     want = reports.late_arrivals(marks).select(*got.columns)
     assert spark_rows(got) == spark_rows(want)
     assert os.path.isdir(f"{scratch}/ckpt")
