@@ -117,8 +117,12 @@ class DifficultyModel:
         return out.withColumnRenamed("__doc", text_col) if text_col != "__doc" else out
 
     def save(self, path: str) -> None:
-        """Save the fitted pipeline (tokenizer, vocabulary and SVM)."""
-        self.pipeline.write().overwrite().save(path)
+        """Save the fitted pipeline (tokenizer, vocabulary and SVM) to a new location.
+
+        An existing path is refused rather than replaced: each trained model is
+        kept as its own version.
+        """
+        self.pipeline.write().save(path)
 
 
 def train_difficulty_model(terms: DataFrame, seed: int = SEED, max_iter: int = 100) -> DifficultyModel:
