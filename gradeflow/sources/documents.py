@@ -9,16 +9,21 @@ and a decoder failure becomes an ``error`` value instead of failing the job.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gradeflow.schemas import COHORT
 
+# The decoding functions run in Python workers. Shipping this module's
+# functions by value lets a worker run them without gradeflow on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COHORT_FOLDERS = r"([^/]+)/([0-9]+)/([0-9]+)/[^/]+$"
 
 
