@@ -89,8 +89,8 @@ def mentions(text: str):
     return out
 
 
-def kept_subjects(text: str):
-    """Per code: first mention, with titles used once, semester 3-8 only."""
+def deduped(text: str):
+    """Per code: its first mention, titles used once in mention order (code, pos, title, section)."""
     used, seen, out = set(), set(), []
     for pos, code, section, title in mentions(text):
         if title != "Unknown":
@@ -101,7 +101,23 @@ def kept_subjects(text: str):
         if code in seen:
             continue
         seen.add(code)
+        out.append((code, pos, title, section))
+    return out
+
+
+def kept_subjects(text: str):
+    """Per code: first mention, with titles used once, semester 3-8 only."""
+    out = []
+    for code, pos, title, section in deduped(text):
         sem = int(re.match(r"21[A-Z]{2,3}([0-9])", code).group(1))
         if 3 <= sem <= 8:
             out.append((code, sem, pos, title, section))
     return out
+
+
+def repaired(internal, external, total, result):
+    """(external, total, result) after the gap-filling rules of grading."""
+    if result == "W":
+        return 0, internal, result
+    ext = external or 0
+    return ext, (total if total is not None else internal + ext), (result if result is not None else "Unknown")
