@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.session import shared_dir
+
 GROUP = ("department", "scheme")
 
 
@@ -18,21 +20,24 @@ def result_pairs(marks: DataFrame) -> DataFrame:
     return marks.select("usn", "student_name").distinct()
 
 
-def name_mismatches(marks: DataFrame, roster: DataFrame) -> DataFrame:
-    """Result pairs whose usn is on the roster under a different non-NULL name."""
+def _mismatches(pairs: DataFrame, roster: DataFrame) -> DataFrame:
     roster_names = (
         roster.filter(F.col("student_name").isNotNull())
         .select("usn", F.col("student_name").alias("roster_name"))
         .distinct()
     )
     return (
-        result_pairs(marks)
-        .join(roster_names, "usn", "inner")
+        pairs.join(roster_names, "usn", "inner")
         .filter(F.col("student_name") != F.col("roster_name"))
         .select("usn", "student_name", "roster_name")
     )
 
 
+def name_mismatches(marks: DataFrame, roster: DataFrame) -> DataFrame:
+    """Result pairs whose usn is on the roster under a different non-NULL name."""
+    return _mismatches(result_pairs(marks), roster)
+
+
 def unregistered_students(marks: DataFrame, roster: DataFrame) -> DataFrame:
     """Result pairs whose usn is on no roster row, with their marks row count."""
     return (
@@ -42,19 +47,9 @@ def unregistered_students(marks: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def active_groups(marks: DataFrame, roster: DataFrame) -> DataFrame:
-    """Roster (department, scheme) groups with some usn that has results."""
-    seen = marks.select("usn").distinct()
-    return roster.join(seen, "usn", "left_semi").select(*GROUP).distinct()
-
-
-def missing_results(marks: DataFrame, roster: DataFrame) -> DataFrame:
-    """Roster students of active groups whose (usn, name) pair has no results.
-
-    A group with a NULL department is a group of its own. A misspelt student
-    is reported here as well as a name mismatch.
-    """
-    groups = active_groups(marks, roster)
+def _missing(pairs: DataFrame, roster: DataFrame) -> DataFrame:
+    seen = pairs.select("usn").distinct()
+    groups = roster.join(seen, "usn", "left_semi").select(*GROUP).distinct()
     cond = roster["department"].eqNullSafe(groups["department"]) & roster["scheme"].eqNullSafe(groups["scheme"])
     candidates = (
         roster.filter(F.col("student_name").isNotNull())
@@ -62,21 +57,34 @@ def missing_results(marks: DataFrame, roster: DataFrame) -> DataFrame:
         .select("usn", "student_name", *GROUP)
         .distinct()
     )
-    return candidates.join(result_pairs(marks), ["usn", "student_name"], "left_anti")
+    return candidates.join(pairs, ["usn", "student_name"], "left_anti")
+
+
+def missing_results(marks: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster students of active groups whose (usn, name) pair has no results.
+
+    A group is active when some roster usn of it has results; a group with a
+    NULL department is a group of its own. A misspelt student is reported
+    here as well as a name mismatch.
+    """
+    return _missing(result_pairs(marks), roster)
 
 
 def reconcile_roster(marks: DataFrame, roster: DataFrame) -> DataFrame:
-    """All findings in one report: kind, usn, student_name, roster_name."""
-    mismatch = name_mismatches(marks, roster).select(
-        F.lit("name_mismatch").alias("kind"), "usn", "student_name", "roster_name"
-    )
-    roster_usns = roster.select("usn").distinct()
-    unregistered = (
-        result_pairs(marks)
-        .join(roster_usns, "usn", "left_anti")
-        .select(F.lit("unregistered").alias("kind"), "usn", "student_name", F.lit(None).cast("string").alias("roster_name"))
+    """All findings in one report: kind, usn, student_name, roster_name.
+
+    The marks are reduced once, to their distinct (usn, student_name) pairs
+    (about one row per student), which are checkpointed to the shared folder;
+    the three findings read that table, so the fact table is scanned and
+    shuffled once instead of once per finding.
+    """
+    shared_dir(marks.sparkSession)
+    pairs = result_pairs(marks).checkpoint()
+    mismatch = _mismatches(pairs, roster).select(F.lit("name_mismatch").alias("kind"), "usn", "student_name", "roster_name")
+    unregistered = pairs.join(roster.select("usn").distinct(), "usn", "left_anti").select(
+        F.lit("unregistered").alias("kind"), "usn", "student_name", F.lit(None).cast("string").alias("roster_name")
     )
-    missing = missing_results(marks, roster).select(
+    missing = _missing(pairs, roster).select(
         F.lit("missing").alias("kind"), "usn", "student_name", F.lit(None).cast("string").alias("roster_name")
     )
     return mismatch.unionByName(unregistered).unionByName(missing).distinct()
