@@ -5,15 +5,17 @@ Cards arrive as files. Each micro-batch (``foreachBatch``):
 1. records its cards in an accumulated table partitioned by cohort and batch
    id (dynamic overwrite of the batch's own partitions, so a replayed batch
    after a restart or lost executor rewrites the same rows);
-2. finds the cohorts the batch touched;
-3. re-extracts and regrades every card seen so far of those cohorts only,
-   reading the accumulated table pruned to them;
-4. replaces those cohorts' partitions of the results table.
+2. finds the cohort runs the batch touched;
+3. re-extracts and regrades every card seen so far of those cohort runs only,
+   reading the accumulated table pruned to their cohorts;
+4. replaces those cohort runs' partitions of the results table.
 
-So after every batch the results table equals a batch grading of all cards
-seen, and untouched cohorts are never recomputed. A late card is just a newer
-run of its cohort, so no watermark applies. The checkpoint records which files
-were processed, making the whole job restartable.
+Grades and ranks are defined within one cohort run, so after every batch the
+results table equals a batch grading of all cards seen, and untouched runs,
+including the older runs of a touched cohort, are never recomputed. A late
+card is just a newer run of its cohort, so no watermark applies. The
+checkpoint records which files were processed, making the whole job
+restartable.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators import cards as card_ops
 from gradeflow.operators import grading
-from gradeflow.schemas import CARDS, COHORT
+from gradeflow.schemas import CARDS, COHORT, COHORT_RUN
 from gradeflow.sources import sinks
 
 
@@ -39,10 +41,12 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, subjects
     seen_path, results_path = f"{root}/cards_seen", f"{root}/results"
     arrived = batch.select(*CARDS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
     sinks.write_partitioned(arrived, seen_path, [*COHORT, "batch_id"])
-    touched = sinks.read_cohort_table(spark, seen_path).filter(F.col("batch_id") == batch_id).select(*COHORT).distinct()
-    seen = sinks.read_cohort_table(spark, seen_path).join(touched, list(COHORT), "left_semi").drop("batch_id")
+    touched = (
+        sinks.read_cohort_table(spark, seen_path).filter(F.col("batch_id") == batch_id).select(*COHORT_RUN).distinct()
+    )
+    seen = sinks.read_cohort_table(spark, seen_path).join(touched, list(COHORT_RUN), "left_semi").drop("batch_id")
     graded = grade_cards(seen, subjects)
-    sinks.write_partitioned(graded, results_path, list(COHORT))
+    sinks.write_partitioned(graded, results_path, list(COHORT_RUN))
 
 
 def start_refresh(

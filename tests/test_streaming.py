@@ -58,3 +58,19 @@ def test_late_arrivals_stream_equals_batch(spark, sf0001, scratch):
     want = reports.late_arrivals(marks).select(*got.columns)
     assert spark_rows(got) == spark_rows(want)
     assert os.path.isdir(f"{scratch}/ckpt")
+
+
+def test_late_cards_regrade_their_run(spark, sf0001, scratch):
+    cards = read_table(spark, sf0001, "cards")
+    subjects = read_table(spark, sf0001, "subjects")
+    # Every run's cards arrive in two parts, so the second part regrades runs graded before.
+    late = F.abs(F.hash("path")) % 2 == 1
+    src = f"{scratch}/incoming"
+    cards.filter(~late).write.parquet(f"{src}/part1")
+    args = (spark, f"{src}/*", subjects, f"{scratch}/state", f"{scratch}/ckpt")
+    refresh.start_refresh(*args).awaitTermination()
+    cards.filter(late).write.parquet(f"{src}/part2")
+    refresh.start_refresh(*args).awaitTermination()
+    got = refresh.read_results(spark, f"{scratch}/state").select(*GRADE_COLS)
+    want = refresh.grade_cards(cards, subjects).select(*GRADE_COLS)
+    assert spark_rows(got) == spark_rows(want)
