@@ -15,3 +15,14 @@ def test_query_and_grade_commands(spark, sf0001, scratch):
     assert main(["ledger", "--tables", sf0001, "--snapshot", f"{scratch}/ledger"]) == 0
     snapshot = spark.read.parquet(f"{scratch}/ledger")
     assert snapshot.count() == snapshot.select("usn", "semester").distinct().count()
+
+
+def test_admit_and_difficulty_commands(spark, sf0001, scratch):
+    assert main(["admit", "--tables", sf0001, "--log", f"{scratch}/log", "--admitted", f"{scratch}/admitted"]) == 0
+    n_uploads = read_table(spark, sf0001, "uploads").count()
+    assert sinks.read_cohort_table(spark, f"{scratch}/log").count() == n_uploads
+    args = ["difficulty", "--tables", sf0001, "--model", f"{scratch}/model", "--history", f"{scratch}/hist", "--run-id", "3"]
+    assert main(args) == 0
+    history = sinks.read_cohort_table(spark, f"{scratch}/hist")
+    assert history.count() == 6 * read_table(spark, sf0001, "syllabi").count()
+    assert {r.run_id for r in history.select("run_id").distinct().collect()} == {3}
