@@ -144,8 +144,10 @@ def upload_window_counts(spark: SparkSession, root: str) -> DataFrame:
     checkpoint lets a restarted monitor resume without counting a file twice.
     """
     out = _out(spark, "upload_monitor")
-    monitors.monitor_uploads(stream_table(spark, root, "uploads"), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return monitors.read_counts(spark, f"{out}/counts").select(
+    manifest = stream_table(spark, root, "uploads")
+    monitors.monitor_uploads(manifest, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    counts_schema = uploads.upload_window_counts(_t(spark, root, "uploads")).schema
+    return monitors.read_counts(spark, f"{out}/counts", counts_schema).select(
         "window_start", "department", "scheme", "cohort_semester", "n_files", "n_pdf"
     )
 

@@ -84,6 +84,8 @@ def latest_partition(spark: SparkSession, path: str, column: str) -> int:
     Only the folder listing is read, not the data.
     """
     fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
+        raise FileNotFoundError(f"no table at {path}")
     prefix = f"{column}="
     values = [
         int(name[len(prefix):])

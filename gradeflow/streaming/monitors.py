@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gradeflow.operators import reports, uploads
 from gradeflow.schemas import MARKS, UPLOADS
@@ -31,9 +32,18 @@ def _write_version(path: str):
     return write
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete counts a monitor wrote to ``path``."""
-    newest = sinks.latest_partition(spark, path, VERSION)
+def read_counts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete counts a monitor wrote to ``path``.
+
+    A monitor whose source had no rows yet has written no version; with
+    ``schema`` given that reads as an empty table instead of an error.
+    """
+    try:
+        newest = sinks.latest_partition(spark, path, VERSION)
+    except FileNotFoundError:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={newest}")
 
 

@@ -74,3 +74,13 @@ def test_late_cards_regrade_their_run(spark, sf0001, scratch):
     got = refresh.read_results(spark, f"{scratch}/state").select(*GRADE_COLS)
     want = refresh.grade_cards(cards, subjects).select(*GRADE_COLS)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_upload_monitor_on_an_empty_manifest(spark, scratch):
+    from gradeflow.plans import named_queries
+    from gradeflow.schemas import UPLOADS
+
+    spark.createDataFrame([], UPLOADS).write.parquet(f"{scratch}/tables/uploads.parquet")
+    got = named_queries.upload_window_counts(spark, f"{scratch}/tables")
+    assert got.count() == 0
+    assert got.columns == ["window_start", "department", "scheme", "cohort_semester", "n_files", "n_pdf"]
