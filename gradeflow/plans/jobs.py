@@ -43,7 +43,7 @@ def grade_and_report(
     sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
     root = report_root.rstrip("/")
     sinks.write_partitioned(sheet, f"{root}/result_sheet", list(COHORT_RUN))
-    written = sinks.read_cohort_table(spark, f"{root}/result_sheet")
+    written = sinks.read_cohort_table(spark, f"{root}/result_sheet", sheet.schema)
     counts = reports.subject_distribution(marks)
     sinks.write_partitioned(counts, f"{root}/result_counts", list(COHORT_RUN))
     top = grading.toppers(written).select(*STUDENT_KEY, "sgpa", "rank")
@@ -52,9 +52,9 @@ def grade_and_report(
     sinks.append_history(hist, history_path, "run_id")
     return GradingOutputs(
         sheet=written,
-        counts=sinks.read_cohort_table(spark, f"{root}/result_counts"),
-        toppers=sinks.read_cohort_table(spark, f"{root}/toppers"),
-        history=sinks.read_cohort_table(spark, history_path),
+        counts=sinks.read_cohort_table(spark, f"{root}/result_counts", counts.schema),
+        toppers=sinks.read_cohort_table(spark, f"{root}/toppers", top.schema),
+        history=sinks.read_cohort_table(spark, history_path, hist.schema),
     )
 
 
@@ -65,7 +65,7 @@ def write_result_sheet(spark: SparkSession, sheet: DataFrame, root: str) -> Data
     other cohort's sheet in place.
     """
     sinks.write_partitioned(sheet, root, list(COHORT))
-    return sinks.read_cohort_table(spark, root)
+    return sinks.read_cohort_table(spark, root, sheet.schema)
 
 
 def record_sgpa_runs(spark: SparkSession, gpa: DataFrame, history_path: str) -> DataFrame:
@@ -74,8 +74,9 @@ def record_sgpa_runs(spark: SparkSession, gpa: DataFrame, history_path: str) ->
     A retried run rewrites only its own partition, so recording a run twice
     leaves one copy of its rows and never touches older versions.
     """
-    sinks.append_history(history.sgpa_history_rows(gpa), history_path, "run_id")
-    return sinks.read_cohort_table(spark, history_path)
+    rows = history.sgpa_history_rows(gpa)
+    sinks.append_history(rows, history_path, "run_id")
+    return sinks.read_cohort_table(spark, history_path, rows.schema)
 
 
 def merge_ledger(
@@ -136,21 +137,23 @@ def save_difficulty_model(spark: SparkSession, model: diff.DifficultyModel, term
 
 def append_difficulty_summary(spark: SparkSession, summary: DataFrame, history_path: str, run_id: int) -> DataFrame:
     """Append one analysis run's per-syllabus, per-semester summaries to the history."""
-    sinks.append_history(summary.withColumn("run_id", F.lit(run_id).cast("long")), history_path, "run_id")
-    return sinks.read_cohort_table(spark, history_path).filter(F.col("run_id") == run_id)
+    versioned = summary.withColumn("run_id", F.lit(run_id).cast("long"))
+    sinks.append_history(versioned, history_path, "run_id")
+    return sinks.read_cohort_table(spark, history_path, versioned.schema).filter(F.col("run_id") == run_id)
 
 
 def admit_and_log(manifest: DataFrame, log_path: str, admitted_path: str) -> DataFrame:
     """Judge the manifest, log every batch's decisions and file accepted rows.
 
     The log is partitioned by run (one partition per upload batch); accepted
-    files are recorded under their cohort folder partitions.
+    files are recorded under their cohort folder partitions. Returns the log
+    as written.
     """
     judged = uploads.admit_uploads(manifest)
     sinks.append_history(judged, log_path, "run_id")
     accepted = judged.filter(F.col("accepted"))
     sinks.write_partitioned(accepted, admitted_path, list(COHORT))
-    return judged
+    return sinks.read_cohort_table(judged.sparkSession, log_path, judged.schema)
 
 
 def write_deduplicated_marks(marks: DataFrame, path: str) -> None:

@@ -23,7 +23,6 @@ from gradeflow.operators import grading, history, marks as mark_ops, reconcile,
 from gradeflow.plans import jobs
 from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
 from gradeflow.session import new_shared_path
-from gradeflow.sources import sinks
 from gradeflow.sources.tables import read_table, stream_table, table_path
 from gradeflow.streaming import monitors
 
@@ -130,8 +129,8 @@ def rejected_card_lines(spark: SparkSession, root: str) -> DataFrame:
 def admit_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Accept or reject each submitted file; log every batch and file the accepted ones."""
     out = _out(spark, "uploads")
-    jobs.admit_and_log(_t(spark, root, "uploads"), f"{out}/log", f"{out}/admitted")
-    return sinks.read_cohort_table(spark, f"{out}/log").select(
+    logged = jobs.admit_and_log(_t(spark, root, "uploads"), f"{out}/log", f"{out}/admitted")
+    return logged.select(
         "upload_id", "run_id", "file_name", "target_path", "accepted", "reject_reason"
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
 from gradeflow.sources.tables import file_system, path_exists
@@ -97,9 +98,17 @@ def latest_partition(spark: SparkSession, path: str, column: str) -> int:
     return max(values)
 
 
-def read_cohort_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned table back with its partition columns correctly typed."""
-    df = spark.read.option("recursiveFileLookup", "false").parquet(path)
+def read_cohort_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a partitioned table back with its partition columns correctly typed.
+
+    A writer that knows the table's schema passes it: the partition columns
+    then take their types from it, and a table written from no rows (a folder
+    without data files) reads as empty instead of failing schema inference.
+    """
+    reader = spark.read.option("recursiveFileLookup", "false")
+    if schema is not None:
+        return reader.schema(schema).parquet(path)
+    df = reader.parquet(path)
     return df.withColumns({c: F.col(c).cast(t) for c, t in PARTITION_TYPES.items() if c in df.columns})
 
 

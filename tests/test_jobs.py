@@ -186,3 +186,12 @@ def test_upload_monitor_streams_the_stored_table(spark, sf0001):
     got = named_queries.upload_window_counts(spark, sf0001)
     want = uploads.upload_window_counts(read_table(spark, sf0001, "uploads")).select(*got.columns)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_job_queries_on_empty_marks(spark, sf0001, scratch):
+    from gradeflow.plans import named_queries
+
+    read_table(spark, sf0001, "marks").limit(0).write.parquet(f"{scratch}/tables/marks.parquet")
+    read_table(spark, sf0001, "subjects").write.parquet(f"{scratch}/tables/subjects.parquet")
+    for name in ("grade_cohorts", "result_sheet", "record_sgpa_run"):
+        assert getattr(named_queries, name)(spark, f"{scratch}/tables").count() == 0, name
