@@ -28,6 +28,7 @@ from gradeflow.operators import cards as card_ops
 from gradeflow.operators import grading
 from gradeflow.schemas import CARDS, COHORT, COHORT_RUN
 from gradeflow.sources import sinks
+from gradeflow.sources.tables import path_exists
 
 
 def grade_cards(cards: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -71,6 +72,16 @@ def start_refresh(
     return writer.start()
 
 
-def read_results(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current graded results of the incremental job."""
-    return sinks.read_cohort_table(spark, f"{state_root.rstrip('/')}/results")
+def read_results(spark: SparkSession, state_root: str, subjects: DataFrame | None = None) -> DataFrame:
+    """Current graded results of the incremental job.
+
+    Passing the catalogue fixes the schema from the grading plan, so a job
+    that has graded nothing yet reads as an empty table.
+    """
+    path = f"{state_root.rstrip('/')}/results"
+    if subjects is None:
+        return sinks.read_cohort_table(spark, path)
+    schema = grade_cards(spark.createDataFrame([], CARDS), subjects).schema
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return sinks.read_cohort_table(spark, path, schema)
