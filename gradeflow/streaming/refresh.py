@@ -41,11 +41,13 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, subjects
     root = state_root.rstrip("/")
     seen_path, results_path = f"{root}/cards_seen", f"{root}/results"
     arrived = batch.select(*CARDS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if arrived.isEmpty():
+        # Only empty files arrived: no cohort run changed.
+        return
     sinks.write_partitioned(arrived, seen_path, [*COHORT, "batch_id"])
-    touched = (
-        sinks.read_cohort_table(spark, seen_path).filter(F.col("batch_id") == batch_id).select(*COHORT_RUN).distinct()
-    )
-    seen = sinks.read_cohort_table(spark, seen_path).join(touched, list(COHORT_RUN), "left_semi").drop("batch_id")
+    accumulated = sinks.read_cohort_table(spark, seen_path, arrived.schema)
+    touched = accumulated.filter(F.col("batch_id") == batch_id).select(*COHORT_RUN).distinct()
+    seen = accumulated.join(touched, list(COHORT_RUN), "left_semi").drop("batch_id")
     graded = grade_cards(seen, subjects)
     sinks.write_partitioned(graded, results_path, list(COHORT_RUN))
 

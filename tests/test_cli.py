@@ -26,3 +26,22 @@ def test_admit_and_difficulty_commands(spark, sf0001, scratch):
     history = sinks.read_cohort_table(spark, f"{scratch}/hist")
     assert history.count() == 6 * read_table(spark, sf0001, "syllabi").count()
     assert {r.run_id for r in history.select("run_id").distinct().collect()} == {3}
+
+
+def test_refresh_command_and_empty_state(spark, sf0001, scratch):
+    from gradeflow.schemas import CARDS
+    from gradeflow.streaming import refresh
+    from tests.compare import spark_rows
+
+    subjects = read_table(spark, sf0001, "subjects")
+    spark.createDataFrame([], CARDS).write.parquet(f"{scratch}/incoming/empty")
+    args = ["refresh", "--tables", sf0001, "--cards", f"{scratch}/incoming/*", "--state", f"{scratch}/state",
+            "--checkpoint", f"{scratch}/ckpt"]
+    assert main(args) == 0
+    assert refresh.read_results(spark, f"{scratch}/state", subjects).count() == 0
+    cards = read_table(spark, sf0001, "cards")
+    cards.write.parquet(f"{scratch}/incoming/batch1")
+    assert main(args) == 0
+    got = refresh.read_results(spark, f"{scratch}/state", subjects)
+    want = refresh.grade_cards(cards, subjects)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
