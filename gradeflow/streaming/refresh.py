@@ -13,8 +13,9 @@ Cards arrive as files. Each micro-batch (``foreachBatch``):
 Grades and ranks are defined within one cohort run, so after every batch the
 results table equals a batch grading of all cards seen, and untouched runs,
 including the older runs of a touched cohort, are never recomputed. A late
-card is just a newer run of its cohort, so no watermark applies. The
-checkpoint records which files were processed, making the whole job
+card, whether of a new run or of one graded before, only causes its run to be
+regraded, so no watermark applies. A batch of empty files changes nothing.
+The checkpoint records which files were processed, making the whole job
 restartable.
 """
 
