@@ -84,3 +84,30 @@ def test_upload_monitor_on_an_empty_manifest(spark, scratch):
     got = named_queries.upload_window_counts(spark, f"{scratch}/tables")
     assert got.count() == 0
     assert got.columns == ["window_start", "department", "scheme", "cohort_semester", "n_files", "n_pdf"]
+
+
+def test_untouched_runs_are_not_rewritten(spark, sf0001, scratch):
+    cards = read_table(spark, sf0001, "cards")
+    subjects = read_table(spark, sf0001, "subjects")
+    runs = sorted(r.run_id for r in cards.select("run_id").distinct().collect())
+    newest = runs[-1]
+    src = f"{scratch}/incoming"
+    cards.filter(F.col("run_id") != newest).write.parquet(f"{src}/part1")
+    args = (spark, f"{src}/*", subjects, f"{scratch}/state", f"{scratch}/ckpt")
+    refresh.start_refresh(*args).awaitTermination()
+
+    def result_files():
+        found = {}
+        for folder, _, files in os.walk(f"{scratch}/state/results"):
+            for name in files:
+                if name.endswith(".parquet"):
+                    found[os.path.join(folder, name)] = os.stat(os.path.join(folder, name)).st_mtime_ns
+        return found
+
+    before = result_files()
+    cards.filter(F.col("run_id") == newest).write.parquet(f"{src}/part2")
+    refresh.start_refresh(*args).awaitTermination()
+    after = result_files()
+    # Every file of the earlier runs is still there, untouched; the new run added its own.
+    assert all(after.get(path) == stamp for path, stamp in before.items())
+    assert any(f"run_id={newest}" in path for path in set(after) - set(before))
