@@ -1,9 +1,11 @@
 """End-to-end jobs with their side effects: reports, history, snapshots, models.
 
-Each job takes input DataFrames and output locations, writes its tables and
-returns what it wrote. Large intermediates are written once and read back
-before they fan out into several outputs, which both avoids recomputing the
-grading plan per output and cuts the lineage a lost executor would replay.
+Each job takes input DataFrames and output locations and writes its tables,
+together with the quarantines and reports its checks produce. Jobs whose
+result a caller continues with return it as written (read back). Large
+intermediates are written once and read back before they fan out into several
+outputs, which both avoids recomputing the grading plan per output and cuts
+the lineage a lost executor would replay.
 """
 
 from __future__ import annotations
