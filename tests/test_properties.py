@@ -1,9 +1,10 @@
-"""Properties of grading and history on generated marks (Hypothesis).
+"""Properties of grading and history on generated input (Hypothesis).
 
-Every example is a small made-up set of marks rows: a few students of two
-cohort runs, codes from a small catalogue (one code missing from it), any
+Every example is small and made up: marks rows of a few students in two
+cohort runs, with codes from a small catalogue (one code missing from it), any
 totals from 0 to 110, NULL externals and totals, and result letters including
-F and W. Each property is checked against a plain-Python reading of the rules.
+F and W; or ledger rows and graded results for the ledger merge. Each
+property is checked against a plain-Python reading of the rules.
 """
 
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators import grading, history, reports
 from gradeflow.schemas import LEDGER, MARKS, SUBJECTS
+from tests.compare import spark_rows
 
 CATALOGUE = [(1, "BCS301", "MATHS", 4, 2022, 3), (2, "BCS302", "DSA", 3, 2022, 3), (3, "BCSL305", "LAB", 1, 2022, 3)]
 CODES = ["BCS301", "BCS302", "BCSL305", "BXX399"]
@@ -99,3 +101,38 @@ def test_cgpa_lies_between_extreme_sgpas(spark, semesters):
             assert min(credited) <= r.cgpa <= max(credited)
         else:
             assert r.cgpa == 0
+
+
+RESULTS = (
+    "department string, scheme int, cohort_semester int, run_id bigint, semester int, usn string, "
+    "student_name string, sgpa decimal(4,2), total_credits bigint"
+)
+ledger_row = st.tuples(st.sampled_from(["U1", "U2"]), st.integers(0, 3), st.integers(0, 1000), st.integers(0, 25))
+result_row = st.tuples(
+    st.sampled_from(["U1", "U2", "U3"]),
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.integers(1, 3),
+    st.sampled_from(["ASHA", "Asha"]),
+    st.integers(0, 1000),
+    st.integers(0, 25),
+)
+
+
+@EXAMPLES
+@given(
+    st.lists(ledger_row, max_size=6, unique_by=lambda r: (r[0], r[1])),
+    st.lists(result_row, min_size=1, max_size=8),
+)
+def test_upsert_twice_changes_nothing(spark, ledger_rows, result_rows):
+    ledger = spark.createDataFrame(
+        [(u, "NAME", "CSE", s, 2022, Decimal(h) / 100, c, None) for u, s, h, c in ledger_rows], LEDGER
+    )
+    results = spark.createDataFrame(
+        [("CSE", 2022, 3, run, s, u, name, Decimal(h) / 100, c) for u, s, run, name, h, c in result_rows], RESULTS
+    )
+    once = history.upsert_ledger(ledger, results)
+    twice = history.upsert_ledger(once, results)
+    columns = sorted(once.columns)
+    assert spark_rows(once.select(*columns)) == spark_rows(twice.select(*columns))
+    keys = {(u, s) for u, s, *_ in ledger_rows} | {(u, s or 0) for u, s, *_ in result_rows}
+    assert once.count() == len(keys)
