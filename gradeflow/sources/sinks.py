@@ -31,6 +31,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
     written partition once more.
     """
     writer = df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
     if not path_exists(df.sparkSession, path):
         writer.mode("errorifexists").save(path)
     else:

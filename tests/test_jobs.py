@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.operators import grading, history
+from gradeflow.operators import reports as reports_ops
 from gradeflow.plans import jobs
 from gradeflow.sources import documents, sinks
 from gradeflow.sources.tables import read_table
@@ -195,3 +196,26 @@ def test_job_queries_on_empty_marks(spark, sf0001, scratch):
     read_table(spark, sf0001, "subjects").write.parquet(f"{scratch}/tables/subjects.parquet")
     for name in ("grade_cohorts", "result_sheet", "record_sgpa_run"):
         assert getattr(named_queries, name)(spark, f"{scratch}/tables").count() == 0, name
+
+
+def test_csv_report_export_reads_back_by_name(spark, sf0001, scratch):
+    import json
+
+    marks, subjects = read_table(spark, sf0001, "marks"), read_table(spark, sf0001, "subjects")
+    sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
+    counts = reports_ops.subject_distribution(marks)
+    top = grading.toppers(sheet).select("department", "scheme", "cohort_semester", "run_id", "usn", "sgpa", "rank")
+    sinks.write_report(sheet, counts, top, f"{scratch}/csv", fmt="csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/csv/result_sheet")
+    assert back.count() == sheet.count()
+    row = back.orderBy("usn", "semester", "run_id").first()
+    want = sheet.filter(
+        (F.col("usn") == row.usn)
+        & (F.col("run_id") == int(row.run_id))
+        & (F.col("semester") == int(row.semester))
+        & (F.col("student_name") == row.student_name)
+        & (F.col("department") == row.department)
+    ).first()
+    assert float(row.sgpa) == float(want.sgpa)
+    assert [s["subject_code"] for s in json.loads(row.subjects)] == [s.subject_code for s in want.subjects]
+    assert spark.read.option("header", True).csv(f"{scratch}/csv/result_counts").count() == counts.count()
