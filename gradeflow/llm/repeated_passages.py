@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.text import MULTIPLIER, fingerprints, mix, sequence_fingerprints, words
+from gradeflow.llm.text import MULTIPLIER, fingerprints, mix, portions, sequence_fingerprints, words
 from gradeflow.session import new_shared_path
 
 WINDOW_WORDS = 50
@@ -84,7 +84,7 @@ def _describe(length: int):
     """Per text: its size, digest and sequence name, and its windows by shared symbol."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2):
             own, digests = [], []
             for text in batch.column(2):
                 tokens = words(text.as_py(), lower=False)
@@ -147,7 +147,7 @@ def _remove(length: int):
     """Texts without the words that the given windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2):
             removed, digests, texts = [], [], []
             for text, windows in zip(batch.column(2), batch.column(3)):
                 tokens = words(text.as_py(), lower=False)

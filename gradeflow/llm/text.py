@@ -6,7 +6,10 @@ depend on the bytes only, so every task on every machine gives the same ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
@@ -52,3 +55,14 @@ def shingle_set(text: bytes | None, length: int = SHINGLE_WORDS) -> np.ndarray:
     if not tokens:
         return np.zeros(0, np.uint64)
     return np.unique(sequence_fingerprints(fingerprints(tokens), min(length, len(tokens))))
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that the texts in ``column`` add up to about ``size`` bytes each."""
+    for batch in batches:
+        lengths = np.diff(np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset :][: batch.num_rows + 1])
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
