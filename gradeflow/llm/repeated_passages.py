@@ -61,19 +61,36 @@ def symbol_levels(names: np.ndarray, wall: np.ndarray) -> list[tuple[np.ndarray,
     return levels
 
 
-def window_symbols(levels, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window start, the name of the first symbol of the highest level it holds."""
+def stretch_fingerprints(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Fingerprint of the words in each ``low:high``, the same wherever they stand."""
+    factor = int(MULTIPLIER)
+    up, down = (
+        np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(names), f, np.uint64), dtype=np.uint64)])
+        for f in (factor, pow(factor, -1, 1 << 64))
+    )
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(names) * up[:-1], dtype=np.uint64)])
+    return mix((sums[high] - sums[low]) * down[low] + (high - low).astype(np.uint64))
+
+
+def window_symbols(levels, words_: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each window start, a name for the first symbol of the highest level it holds.
+
+    The name covers the words the symbol depends on, which the window holds too,
+    so short symbols that many texts share by chance are told apart.
+    """
     chosen = np.zeros(len(starts), np.uint64)
+    low_end, high_end = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
     open_ = np.arange(len(starts))
     for names, low, high in reversed(levels):
         at = np.searchsorted(low, starts[open_])
         inside = at < len(low)
         inside[inside] = high[at[inside]] <= starts[open_[inside]] + length
-        chosen[open_[inside]] = names[at[inside]]
+        found, at = open_[inside], at[inside]
+        chosen[found], low_end[found], high_end[found] = names[at], low[at], high[at]
         open_ = open_[~inside]
         if not len(open_):
             break
-    return chosen
+    return mix(chosen + stretch_fingerprints(words_, low_end, high_end))
 
 
 def _digest(kept: list[bytes]) -> str:
@@ -100,7 +117,7 @@ def _describe(length: int):
             first = wall_at - sizes
             windows = np.maximum(sizes - length + 1, 0)
             starts = np.repeat(first - np.concatenate([[0], np.cumsum(windows)[:-1]]), windows) + np.arange(windows.sum())
-            symbols = window_symbols(symbol_levels(total, wall), starts, length)
+            symbols = window_symbols(symbol_levels(total, wall), total, starts, length)
             owner = np.repeat(np.arange(len(own)), windows)
             new = np.ones(len(symbols), bool)
             new[1:] = (symbols[1:] != symbols[:-1]) | (owner[1:] != owner[:-1])
@@ -137,7 +154,7 @@ def _windows(length: int):
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 tokens = words(batch.column(2)[row].as_py(), lower=False)
                 found = sequence_fingerprints(fingerprints(tokens), length)[at].view(np.int64)
-                ids, marks = (pa.array([batch.column(c)[row].as_py()] * len(at), pa.int64()) for c in (0, 1))
+                ids, marks = (pa.array(np.full(len(at), batch.column(c)[row].as_py()), batch.column(c).type) for c in (0, 1))
                 yield pa.RecordBatch.from_arrays([ids, marks, pa.array(at.astype(np.int32)), pa.array(found)], ["doc_id", "mark", "start", "window"])
 
     return run
@@ -178,8 +195,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     share a ``doc_id``, stay. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text"))
-    key = ["doc_id", "mark"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("mark"), F.col("text").cast("binary").alias("text"))
+    key = ["doc_id", "mark"]  # the mark tells apart texts that share an id
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = new_shared_path(spark, name)
@@ -187,7 +204,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
         return spark.read.schema(df.schema).parquet(path)
 
     spans = "array<struct<symbol: long, start: int, count: int>>"
-    described = stored(texts.mapInArrow(_describe(length), f"doc_id long, mark long, n_words long, sha256 string, spans {spans}"), "passage-symbols")
+    described = stored(texts.mapInArrow(_describe(length), f"doc_id long, mark int, n_words long, sha256 string, spans {spans}"), "passage-symbols")
 
     # A whole copy of an earlier document needs no search.
     meta = described.select(*key, "n_words", "sha256")
@@ -204,11 +221,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     near = placed.join(shared, "symbol").groupBy(*key).agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     suspects = stored(texts.join(near, key).dropDuplicates(key), "passage-suspects")
 
-    windows = stored(suspects.mapInArrow(_windows(length), "doc_id long, mark long, start int, window long"), "passage-windows")
+    windows = stored(suspects.mapInArrow(_windows(length), "doc_id long, mark int, start int, window long"), "passage-windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     later = windows.join(earliest, "window").filter("doc_id > low").groupBy(*key).agg(F.collect_list("start").alias("starts"))
     cut = (
-        suspects.select(*key, "text").join(later, key).mapInArrow(_remove(length), "doc_id long, mark long, removed long, rest string, text string")
+        suspects.select(*key, "text").join(later, key).mapInArrow(_remove(length), "doc_id long, mark int, removed long, rest string, text string")
     )
     whole = copies.join(meta, key).dropDuplicates(key).select(*key, F.col("n_words").alias("removed"), F.sha2(F.lit(""), 256).alias("rest"), F.lit("").alias("text"))
     return (
