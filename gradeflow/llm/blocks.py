@@ -21,8 +21,8 @@ def link_groups(members: DataFrame, dtype: str, neighbours: Callable) -> DataFra
     giving the positions linked to one position. A group is cut into slices of
     about ``BLOCK_ROWS`` members and ``BLOCK_BYTES``; every pair of slices is one
     row of work, so no task holds more than two slices of a group. Each block
-    returns a spanning forest of its links instead of all of them, which keeps
-    the components and at most one edge per member.
+    joins every member to the smallest member reachable over the block's links
+    instead of returning all links: one edge per member, the same components.
     """
     shape = members.groupBy("group").agg(
         F.count("*").alias("n"),
@@ -52,13 +52,12 @@ def link_groups(members: DataFrame, dtype: str, neighbours: Callable) -> DataFra
                 linked = neighbours(arrays, items.field("size").to_numpy())
                 part = np.arange(len(nodes))
                 for a in range(len(nodes)):
-                    found = linked(a)
-                    parts, first = np.unique(part[found], return_index=True)
-                    for other, b in zip(parts, found[first]):
-                        if other != part[a]:
-                            part[part == other] = part[a]
-                            left.append(nodes[a])
-                            right.append(nodes[b])
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+                    for other in np.unique(part[linked(a)]):
+                        part[part == other] = part[a]
+                order = np.lexsort((nodes, part))
+                _, first, place = np.unique(part[order], return_index=True, return_inverse=True)
+                left.append(nodes[order])
+                right.append(nodes[order][first][place])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (left, right)], ["a", "b"])
 
     return work.select("items").mapInArrow(run, "a long, b long").filter("a != b").distinct()

@@ -138,6 +138,7 @@ def identify(docs: DataFrame, model: dict[str, list[dict[str, int]]]) -> DataFra
                 ["lang_pred", "score"],
             )
 
-    judge = F.arrow_udf(predict, "lang_pred string, score double")
+    # Marked so that a filter on the result does not parse every text twice.
+    judge = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
     marked = docs.withColumn("__language", judge("text"))
     return marked.withColumns({"lang_pred": F.col("__language.lang_pred"), "score": F.col("__language.score")}).drop("__language")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SEGMENTS = (1, 4, 16)
 BLOCK_VECTORS = 4_096
 BLOCK_QUERIES = 2_048
-QUERY_STEP = 32
+QUERY_STEP = 128
 
 
 def segment_statistics(values: np.ndarray, segments: int) -> np.ndarray:
@@ -33,25 +33,26 @@ def best_matches(query_ids, queries, ids, vectors, k: int) -> list[tuple[int, in
     if not queries.shape[1]:
         return [(q, i, 0) for q in query_ids for i in sorted(ids[ids != q])[:k]]
     levels = [(segment_statistics(queries.astype(float), s), segment_statistics(vectors.astype(float), s)) for s in SEGMENTS]
+    # Doubles hold these products exactly up to 2**53, and multiply much faster.
+    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
+    if largest < 2**53:
+        queries, vectors = queries.astype(float), vectors.astype(float)
     result = []
     for start in range(0, len(queries), QUERY_STEP):
         step = slice(start, start + QUERY_STEP)
-        own, names = queries[step], query_ids[step]
-        bound = levels[0][0][step] @ levels[0][1].T
-        other = ids[None, :] != names[:, None]
-        bound[~other] = -np.inf
-        # The vectors with the best bounds set the score that others must reach.
-        first = np.argpartition(-bound, min(4 * k, len(ids)) - 1, axis=1)[:, : 4 * k]
-        scores = np.einsum("qd,qnd->qn", own, vectors[first]).astype(float)
-        scores[~np.take_along_axis(other, first, axis=1)] = -np.inf
-        need = np.sort(scores, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(own), -np.inf)
-        slack = 1e-9 * (1 + np.abs(bound, where=other, out=np.zeros_like(bound)))
-        at, to = np.nonzero((bound + slack >= need[:, None]) & other)
-        for of_query, of_vector in levels[1:]:
-            finer = np.einsum("ps,ps->p", of_query[step][at], of_vector[to])
-            keep = finer + 1e-9 * (1 + np.abs(finer)) >= need[at]
-            at, to = at[keep], to[keep]
-        exact = np.einsum("pd,pd->p", own[at], vectors[to])
+        own, names, left, need = queries[step], query_ids[step], np.arange(len(ids)), None
+        for of_query, of_vector in levels:
+            bound = of_query[step] @ of_vector[left].T
+            if need is None:
+                # The vectors with the best bounds set the score that others must reach.
+                first = np.argpartition(-bound, min(4 * k, len(ids)) - 1, axis=1)[:, : 4 * k]
+                scores = np.einsum("qd,qnd->qn", own, vectors[first]).astype(float)
+                scores[ids[first] == names[:, None]] = -np.inf
+                need = np.sort(scores, axis=1)[:, -k, None] if first.shape[1] >= k else np.full((len(own), 1), -np.inf)
+            left = left[(bound + 1e-9 * (1 + np.abs(bound)) >= need).any(axis=0)]
+        scores = own @ vectors[left].T
+        at, to = np.nonzero((scores >= need) & (ids[left] != names[:, None]))
+        exact, to = scores[at, to], left[to]
         order = np.lexsort((ids[to], -exact, at))
         at, to, exact = at[order], to[order], exact[order]
         place = np.arange(len(at)) - np.searchsorted(at, at)
