@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.session import shared_dir
+
 ROLES = ("system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
@@ -102,6 +104,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     spark = turns.sparkSession
     own = turns.select("conv_id", "turn", "role", "text").withColumns({"mark": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     order = ["conv_id", "turn", "role", "mark", "row"]
+    shared_dir(spark)
     # The checkpoint fixes which task holds which turns for both passes below.
     placed = own.repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "role", "text").checkpoint()
 
