@@ -122,8 +122,11 @@ def card_marks(cards: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def _marked(text):
-    """Cleaned text with MATCH_END inserted after every accepted subject line."""
-    return F.regexp_replace(clean_card_text(text), STRICT_LINE, "$0" + MATCH_END)
+    """Cleaned text with MATCH_END inserted after every accepted subject line.
+
+    A MATCH_END that the card itself holds becomes U+FFFD, which no line rule accepts either.
+    """
+    return F.regexp_replace(F.translate(clean_card_text(text), MATCH_END, "\ufffd"), STRICT_LINE, "$0" + MATCH_END)
 
 
 def _is_rejected(line):
@@ -142,10 +145,15 @@ def rejected_lines(cards: DataFrame) -> DataFrame:
         "path",
         "run_id",
         "uploaded_at",
-        F.posexplode(F.split(_marked(F.col("text")), "\n", -1)).alias("line_no", "line"),
+        F.posexplode(
+            F.arrays_zip(
+                F.split(clean_card_text(F.col("text")), "\n", -1).alias("line"),
+                F.split(_marked(F.col("text")), "\n", -1).alias("marked"),
+            )
+        ).alias("line_no", "both"),
     )
-    return lines.filter(_is_rejected(F.col("line"))).withColumn(
-        "line", F.replace(F.col("line"), F.lit(MATCH_END), F.lit(""))
+    return lines.filter(_is_rejected(F.col("both.marked"))).select(
+        "path", "run_id", "uploaded_at", "line_no", F.col("both.line").alias("line")
     )
 
 

@@ -116,6 +116,11 @@ class DifficultyModel:
         out = out.drop("tokens", "features", "rawPrediction", "prediction")
         return out.withColumnRenamed("__doc", text_col) if text_col != "__doc" else out
 
+    @classmethod
+    def load(cls, path: str) -> DifficultyModel:
+        """A saved model, ready to score; it has no training or hold-out rows."""
+        return cls(PipelineModel.load(path), None, None, 0)
+
     def save(self, path: str) -> None:
         """Save the fitted pipeline (tokenizer, vocabulary and SVM) to a new location.
 

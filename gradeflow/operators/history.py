@@ -2,9 +2,8 @@
 
 The ledger is keyed by (usn, semester). Merges are a union followed by one
 grouped aggregation (a single shuffle on the key, with partial aggregation),
-never a row-by-row update. Per-student figures stamped back on rows are an
-aggregation joined back on usn; AQE splits a skewed usn partition of that
-join.
+never a row-by-row update. Per-student figures are window sums over the
+student's few semesters, so the ledger is read once.
 """
 
 from __future__ import annotations
@@ -102,19 +101,12 @@ def cumulative_gpa(ledger: DataFrame, upto: int) -> DataFrame:
     their stored cgpa.
     """
     covered = F.col("semester") <= upto
-    hundredths = (F.col("sgpa") * 100).cast("long")
-    per_student = (
-        ledger.filter(covered)
-        .groupBy("usn")
-        .agg(
-            F.sum(hundredths * F.col("total_credits").cast("long")).alias("_num"),
-            F.sum(F.col("total_credits").cast("long")).alias("_den"),
-        )
-        .withColumn("_cgpa", half_up_ratio(F.col("_num"), F.col("_den")).try_cast("decimal(4,2)"))
-        .select("usn", "_cgpa")
-    )
-    joined = ledger.join(per_student, "usn", "left")
-    return joined.withColumn("cgpa", F.when(covered, F.col("_cgpa")).otherwise(F.col("cgpa"))).drop("_cgpa")
+    credits = F.when(covered, F.col("total_credits").cast("long"))
+    # A student has a handful of semesters, so the window stays small.
+    student = Window.partitionBy("usn")
+    points = F.sum((F.col("sgpa") * 100).cast("long") * credits).over(student)
+    cgpa = half_up_ratio(points, F.sum(credits).over(student)).try_cast("decimal(4,2)")
+    return ledger.withColumn("cgpa", F.when(covered, F.when(F.col("usn").isNotNull(), cgpa)).otherwise(F.col("cgpa")))
 
 
 def cgpa_report(ledger: DataFrame, upto: int) -> DataFrame:

@@ -13,12 +13,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bo
     """Mark ``df`` for broadcast only when its size is proven small.
 
     ``bound`` is a cheaper DataFrame with at least as many rows as ``df`` (for
-    example the raw table a per-key summary was built from). It is counted with
-    a limit, so the check reads at most ``max_rows + 1`` rows. Above the limit
+    example the raw table a per-key summary was built from). Above the limit
     the plain DataFrame is returned and the join shuffles both sides; AQE can
     still choose a broadcast from runtime statistics.
     """
     probe = bound if bound is not None else df
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if probe.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -183,10 +183,12 @@ def correct_and_regrade(marks: DataFrame, edits: DataFrame, subjects: DataFrame,
     return grading.grade_cohorts(written, subjects)
 
 
-def ingest_card_files(cards: DataFrame, subjects: DataFrame, marks_path: str, quarantine_path: str) -> None:
-    """Cards to repaired marks rows and quarantined lines, per upload run."""
-    sinks.append_history(card_ops.ingest_cards(cards, subjects), marks_path, "run_id")
+def ingest_card_files(cards: DataFrame, subjects: DataFrame, marks_path: str, quarantine_path: str) -> DataFrame:
+    """Cards to repaired marks rows and quarantined lines, per upload run; returns the written rows."""
+    rows = card_ops.ingest_cards(cards, subjects)
+    sinks.append_history(rows, marks_path, "run_id")
     sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, "run_id")
+    return sinks.read_cohort_table(cards.sparkSession, marks_path, rows.schema)
 
 
 @dataclass
@@ -208,7 +210,7 @@ def run_syllabus_difficulty(
     """Train, save and evaluate the classifier, then rank every syllabus.
 
     Validates the labelled terms, saves the fitted pipeline to ``model_path``,
-    reports hold-out accuracy and appends one summary per syllabus and
+    writes its hold-out accuracy to ``<model_path>_evaluation`` and appends one summary per syllabus and
     semester to the difficulty history under ``run_id``. A model already
     fitted on the same terms may be passed to skip the training.
     """
@@ -216,7 +218,9 @@ def run_syllabus_difficulty(
     if model is None:
         model = diff.train_difficulty_model(terms)
     model.save(model_path)
-    accuracy = diff.evaluate_model(model).first()["accuracy"]
+    evaluation = diff.evaluate_model(model)
+    sinks.write_snapshot(evaluation, f"{model_path}_evaluation")
+    accuracy = terms.sparkSession.read.parquet(f"{model_path}_evaluation").first()["accuracy"]
     ranked = diff.rank_difficulty(diff.score_difficulty(syllabus.syllabus_subjects(syllabi), model))
     summary = diff.difficulty_summary(ranked, syllabi).withColumn("run_id", F.lit(run_id).cast("long"))
     sinks.append_history(summary, history_path, "run_id")

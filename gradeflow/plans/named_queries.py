@@ -101,8 +101,16 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_cards(spark: SparkSession, root: str) -> DataFrame:
-    """Readable cards as typed, repaired and credited marks rows."""
-    return card_ops.ingest_cards(_t(spark, root, "cards"), _t(spark, root, "subjects")).select(
+    """Readable cards as typed, repaired and credited marks rows.
+
+    The rows are written per upload run, and the lines that do not parse are
+    quarantined beside them; the rows are returned as written.
+    """
+    out = _out(spark, "ingested_cards")
+    written = jobs.ingest_card_files(
+        _t(spark, root, "cards"), _t(spark, root, "subjects"), f"{out}/marks", f"{out}/quarantine"
+    )
+    return written.select(
         *COHORT_RUN,
         "path",
         "uploaded_at",
@@ -527,18 +535,10 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
     return diff.term_counts(_t(spark, root, "terms"))
 
 
-# Fitted classifiers, per session and terms table: the difficulty queries
-# share one model instead of retraining it for every query.
-_MODELS: dict = {}
-
-
 def _model(spark, root):
-    key = (id(spark), table_path(root, "terms"))
-    if key not in _MODELS:
-        terms = _t(spark, root, "terms")
-        diff.check_terms(terms)
-        _MODELS[key] = diff.train_difficulty_model(terms)
-    return _MODELS[key]
+    terms = _t(spark, root, "terms")
+    diff.check_terms(terms)
+    return diff.train_difficulty_model(terms)
 
 
 def train_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
@@ -593,7 +593,6 @@ def syllabus_difficulty(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/model",
         f"{out}/history",
         _next_analysis_run(spark, root),
-        model=_model(spark, root),
     )
     return result.ranked.select("syllabus_id", "semester", "subject_code", "title", "word_count", "score", "rank")
 

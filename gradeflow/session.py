@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name; its own
         # scratch folder is visible to all of its tasks.
         path = tempfile.mkdtemp(prefix="gradeflow-")
+    if not spark.sparkContext.getCheckpointDir():
+        # The setting may have been made after the context started.
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
