@@ -39,7 +39,7 @@ def link_groups(members: DataFrame, dtype: str, neighbours: Callable) -> DataFra
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
     work = placed.groupBy("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("node", "size", "data")).alias("items")
+        F.sort_array(F.collect_list(F.struct("node", "size", "data"))).alias("items")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

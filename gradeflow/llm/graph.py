@@ -14,12 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds end when no label changes. Rounds are checkpointed to the shared
     checkpoint folder, so a lost executor costs one round at most.
     """
-    both = (
-        edges.select("a", "b")
-        .union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-        .checkpoint()
-    )
+    # Both directions come from one stored evaluation: a link known to one end only would be lost.
+    edges = edges.select("a", "b").checkpoint()
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
     labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
     while True:
