@@ -13,32 +13,33 @@ BLOCK_ROWS = 2_000
 BLOCK_BYTES = 16 << 20
 
 
-def link_groups(members: DataFrame, dtype: str, neighbours: Callable) -> DataFrame:
+def link_groups(members: DataFrame, data: DataFrame, dtype: str, neighbours: Callable) -> DataFrame:
     """Edges ``(a, b)`` that join the linked members of every group.
 
-    ``members`` has ``(group, node, size, data)``: ``data`` is binary and is read
-    as an array of ``dtype``. ``neighbours(arrays, sizes)`` returns a function
-    giving the positions linked to one position. A group is cut into slices of
-    about ``BLOCK_ROWS`` members and ``BLOCK_BYTES``; every pair of slices is one
-    row of work, so no task holds more than two slices of a group. Each block
-    joins every member to the smallest member reachable over the block's links
-    instead of returning all links: one edge per member, the same components.
+    ``members`` has ``(group, node, size, bytes)`` and ``data`` has ``(node,
+    data)``: binary of about ``bytes`` bytes, read as an array of ``dtype``.
+    ``neighbours(arrays, sizes)`` returns a function giving the positions linked
+    to one position. A group is cut into slices of about ``BLOCK_ROWS`` members
+    and ``BLOCK_BYTES``; every pair of slices is one row of work, so no task
+    holds more than two slices of a group. Slices are chosen before the data are
+    attached by node, so that the data of a large group never meet in one task.
+    Each block joins every member to the smallest member reachable over the
+    block's links instead of returning all links: one edge per member, the same
+    components.
     """
     shape = members.groupBy("group").agg(
-        F.count("*").alias("n"),
-        F.min("node").alias("low"),
-        F.max("node").alias("high"),
-        F.sum(F.length("data")).alias("bytes"),
+        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"), F.sum("bytes").alias("total")
     )
-    slices = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    slices = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("total") / BLOCK_BYTES)).cast("int")
     shape = shape.filter("low != high").select("group", slices.alias("slices"))
     own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("slices")).cast("int")
     placed = (
         members.join(shape, "group")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("group", "node", "size", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    work = placed.groupBy("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+    work = placed.join(data, "node").groupBy("group", "i", "j").agg(
         F.sort_array(F.collect_list(F.struct("node", "size", "data"))).alias("items")
     )
 

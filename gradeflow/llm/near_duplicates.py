@@ -143,10 +143,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py()) for text in batch.column(1)]
+        sets = [shingle_set(text.as_py()) for text in batch.column(0)]
         names = pa.array([set_name(x) for x in sets], pa.int64())
         data = pa.array([x.tobytes() for x in sets], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), names, data], ["group", "node", "data"])
+        yield pa.RecordBatch.from_arrays([names, data], ["node", "data"])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -177,23 +177,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("data"), F.first("bands").alias("bands"))
     )
-    banded = classes.select(F.explode("bands").alias("group"), "node")
+    banded = classes.select(F.explode("bands").alias("group"), "node", "size")
     shared = banded.groupBy("group").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    members = banded.join(shared.select("group"), "group").join(classes.select("node", "size", "data"), "node")
-    likely = link_groups(members, "u1", similar_registers(percent / 100))
+    members = banded.join(shared.select("group"), "group").withColumn("bytes", F.lit(REGISTERS))
+    likely = link_groups(members, classes.select("node", "data"), "u1", similar_registers(percent / 100))
     candidates = connected_components(likely)
 
     # Full sets are built only for documents that have a likely partner.
     owners = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = candidates.join(owners, "node").select(F.col("component").alias("group"), "doc_id")
-    full = (
-        texts.join(chosen, "doc_id")
-        .select("group", "text")
-        .mapInArrow(_sets, "group long, node long, data binary")
-        .dropDuplicates(["node"])
-        .select("group", "node", (F.length("data") / 8).cast("long").alias("size"), "data")
-    )
-    confirmed = connected_components(link_groups(full, "u8", similar_sets(percent)))
+    chosen = candidates.join(owners, "node").select("doc_id")
+    full = texts.join(chosen, "doc_id").select("text").mapInArrow(_sets, "node long, data binary").dropDuplicates(["node"])
+    sized = candidates.join(classes, "node").select(F.col("component").alias("group"), "node", "size", (F.col("size") * 8).alias("bytes"))
+    confirmed = connected_components(link_groups(sized, full, "u8", similar_sets(percent)))
 
     named = classes.select("node", "first_id").join(confirmed, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
