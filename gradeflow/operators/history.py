@@ -109,6 +109,19 @@ def cumulative_gpa(ledger: DataFrame, upto: int) -> DataFrame:
     return ledger.withColumn("cgpa", F.when(covered, F.when(F.col("usn").isNotNull(), cgpa)).otherwise(F.col("cgpa")))
 
 
+def running_cgpa(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with cgpa restamped as the average up to and including each row's semester.
+
+    The average covers the student's rows in any department, semester 0
+    included; it is exact, rounded half up, and 0.00 without credits.
+    """
+    credits = F.col("total_credits").cast("long")
+    so_far = Window.partitionBy("usn").orderBy("semester").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    points = F.sum((F.col("sgpa") * 100).cast("long") * credits).over(so_far)
+    cgpa = half_up_ratio(points, F.sum(credits).over(so_far)).try_cast("decimal(4,2)")
+    return ledger.withColumn("cgpa", F.when(F.col("usn").isNotNull(), cgpa))
+
+
 def cgpa_report(ledger: DataFrame, upto: int) -> DataFrame:
     """Student x semester SGPA table for semesters 1..upto with the cumulative GPA.
 

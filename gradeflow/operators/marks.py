@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from gradeflow import policy
 from gradeflow.functions import clean_name, is_withheld_result, norm_code, strip
 from gradeflow.operators.joins import broadcast_if_small
+from gradeflow.session import shared_dir
 
 MARK_VALUES = ("internal_marks", "external_marks", "total_marks", "result")
 
@@ -89,15 +90,33 @@ def unknown_subjects(marks: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def number_in_order(rows: DataFrame, key: str, after: int) -> DataFrame:
+    """Add ``position``: ``after`` plus the row's place in ascending order of the unique ``key``.
+
+    Rows are split into ranges of the key and numbered within each range from
+    the count of the ranges before it, so no task sees all rows. The ranges are
+    checkpointed: drawn anew they could differ. Only one count per range
+    reaches the driver.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    placed = rows.repartitionByRange(key).withColumn("part", F.spark_partition_id()).checkpoint()
+    offsets = []
+    for part, count in sorted(placed.groupBy("part").count().collect()):
+        offsets.append((part, after))
+        after += count
+    before = F.broadcast(spark.createDataFrame(offsets, "part int, before long"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(key))
+    return placed.join(before, "part").withColumn("position", F.col("before") + place).drop("part", "before")
+
+
 def register_subjects(subjects: DataFrame, marks: DataFrame) -> DataFrame:
     """The catalogue extended with every marks code it lacks.
 
     Each new code gets id = the catalogue's greatest id + its position in
     ascending code order, the stripped name, scheme (as year) and semester of
     its lowest-id marks row, and NULL credits. Running it again on its own
-    output adds nothing. New codes are a catalogue-sized set, so numbering them
-    in one ordered window is bounded by the number of unknown codes, not by
-    the marks.
+    output adds nothing.
     """
     catalogue_codes = subjects.select(norm_code(F.col("subject_code")).alias("code_key")).distinct()
     first_use = (
@@ -107,8 +126,8 @@ def register_subjects(subjects: DataFrame, marks: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("id", "subject_name", "scheme", "semester")).alias("first"))
     )
     max_id = subjects.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    new_rows = first_use.select(
-        (F.lit(max_id) + F.row_number().over(Window.orderBy("code_key"))).cast("long").alias("id"),
+    new_rows = number_in_order(first_use, "code_key", max_id).select(
+        F.col("position").alias("id"),
         F.col("code_key").alias("subject_code"),
         strip(F.col("first.subject_name")).alias("subject_name"),
         F.lit(None).cast("int").alias("credits"),

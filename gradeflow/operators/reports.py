@@ -125,19 +125,71 @@ def department_pass_rates(graded: DataFrame) -> DataFrame:
     )
 
 
-def pending_backlogs(marks: DataFrame) -> DataFrame:
-    """Subjects whose latest attempt is a fail, per student and normalised code.
+def subject_attempts(marks: DataFrame) -> DataFrame:
+    """Attempts, failed attempts and the latest attempt per student and normalised code.
 
     The latest attempt has the greatest announced_date (NULL oldest), then
     run_id, then id.
     """
     fail = is_fail_result(F.col("result"))
-    grouped = marks.groupBy("usn", norm_code(F.col("subject_code")).alias("subject_code")).agg(
+    return marks.groupBy("usn", norm_code(F.col("subject_code")).alias("subject_code")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(fail).alias("failed_attempts"),
         F.max(F.struct("announced_date", "run_id", "id", fail.alias("failed"))).alias("last"),
     )
-    return grouped.filter(F.col("last.failed")).select(
+
+
+def subject_bottlenecks(marks: DataFrame) -> DataFrame:
+    """Per subject: students who never failed it, cleared it after failing, or still have it open.
+
+    ``clear_rate`` is the share of failing students whose latest attempt
+    passed, NULL when nobody failed.
+    """
+    failed_once, open_now = F.col("failed_attempts") > 0, F.col("last.failed")
+    counts = subject_attempts(marks).groupBy("subject_code").agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.count_if(~failed_once).alias("n_never_failed"),
+        F.count_if(failed_once & ~open_now).alias("n_cleared"),
+        F.count_if(open_now).alias("n_open"),
+    )
+    return counts.withColumn("clear_rate", F.try_divide(F.col("n_cleared"), F.col("n_cleared") + F.col("n_open")))
+
+
+def revaluation_changes(marks: DataFrame) -> DataFrame:
+    """Subjects whose repaired total or result differs from the cohort's previous run with them.
+
+    The row with the greatest id stands for a student's subject in a run.
+    ``outcome`` is ``cleared`` when only the previous result was a fail,
+    ``failed`` when only the new one is, else ``changed``.
+    """
+    key = [*COHORT, "usn", "subject_code"]
+    standing = (
+        repair_marks(marks.filter(F.col("run_id").isNotNull()))
+        .withColumn("subject_code", norm_code(F.col("subject_code")))
+        .groupBy(*key, "run_id")
+        .agg(F.max(F.struct("id", "total_marks", "result")).alias("row"))
+    )
+    # One row per run of a student's subject: the window holds a few rows.
+    previous = F.lag(F.struct("run_id", "row")).over(Window.partitionBy(*key).orderBy("run_id"))
+    compared = standing.withColumn("prev", previous).filter(F.col("prev").isNotNull()).select(
+        *COHORT_RUN,
+        "usn",
+        "subject_code",
+        F.col("prev.run_id").alias("prev_run_id"),
+        F.col("prev.row.total_marks").alias("prev_total"),
+        F.col("row.total_marks").alias("total_marks"),
+        F.col("prev.row.result").alias("prev_result"),
+        F.col("row.result").alias("result"),
+    )
+    same = F.col("prev_total").eqNullSafe(F.col("total_marks")) & (F.col("prev_result") == F.col("result"))
+    was, now = is_fail_result(F.col("prev_result")), is_fail_result(F.col("result"))
+    outcome = F.when(was & ~now, "cleared").when(now & ~was, "failed").otherwise("changed")
+    return compared.filter(~same).withColumn("outcome", outcome)
+
+
+def pending_backlogs(marks: DataFrame) -> DataFrame:
+    """Subjects whose latest attempt is a fail, per student and normalised code."""
+    return subject_attempts(marks).filter(F.col("last.failed")).select(
         "usn",
         "subject_code",
         "attempts",

@@ -97,6 +97,19 @@ def refresh_ledger(ledger: DataFrame, results: DataFrame, snapshot_path: str, up
     sinks.write_snapshot(stamped, snapshot_path, source_paths)
 
 
+def import_result_sheets(
+    spark: SparkSession, ledger: DataFrame, report_root: str, snapshot_path: str, source_paths=()
+) -> DataFrame:
+    """Merge every written result sheet into the ledger and stamp the average after each semester.
+
+    The merged ledger is written to a new location and returned as written.
+    Importing the same sheets into it again changes nothing.
+    """
+    merged = history.upsert_ledger(ledger, sinks.read_report_results(spark, report_root))
+    sinks.write_snapshot(history.running_cgpa(merged).select(*history.LEDGER_COLUMNS), snapshot_path, source_paths)
+    return spark.read.parquet(snapshot_path)
+
+
 def correct_marks(marks: DataFrame, edits: DataFrame, orphan_report_path: str) -> DataFrame:
     """Marks with hand edits applied; edits that name no mark are written to a report."""
     mark_ops.orphan_edits(marks, edits).write.mode("errorifexists").parquet(orphan_report_path)
@@ -148,14 +161,17 @@ def admit_and_log(manifest: DataFrame, log_path: str, admitted_path: str) -> Dat
     """Judge the manifest, log every batch's decisions and file accepted rows.
 
     The log is partitioned by run (one partition per upload batch); accepted
-    files are recorded under their cohort folder partitions. Returns the log
-    as written.
+    files are recorded, from the written log, under their cohort and run, so a
+    later manifest leaves the cohort's earlier admissions in place. Returns the
+    log as written.
     """
     judged = uploads.admit_uploads(manifest)
     sinks.append_history(judged, log_path, "run_id")
-    accepted = judged.filter(F.col("accepted"))
-    sinks.write_partitioned(accepted, admitted_path, list(COHORT))
-    return sinks.read_cohort_table(judged.sparkSession, log_path, judged.schema)
+    logged = sinks.read_cohort_table(judged.sparkSession, log_path, judged.schema)
+    runs = manifest.select(F.col("run_id").alias("judged_run")).distinct()
+    accepted = logged.join(runs, F.col("run_id").eqNullSafe(F.col("judged_run")), "left_semi").filter(F.col("accepted"))
+    sinks.write_partitioned(accepted, admitted_path, list(COHORT_RUN))
+    return logged
 
 
 def write_deduplicated_marks(marks: DataFrame, path: str) -> None:

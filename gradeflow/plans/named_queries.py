@@ -23,6 +23,7 @@ from gradeflow.operators import grading, history, marks as mark_ops, reconcile,
 from gradeflow.plans import jobs
 from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
 from gradeflow.session import new_shared_path
+from gradeflow.sources import sinks
 from gradeflow.sources.tables import read_table, stream_table, table_path
 from gradeflow.streaming import monitors
 
@@ -355,14 +356,14 @@ def subject_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard line per cohort run."""
-    return reports.cohort_summary(_graded(spark, root)).select(
+    return reports.cohort_summary(grading.classify_student(_gpa(spark, root))).select(
         *COHORT_RUN, "n_students", "mean_sgpa", "n_fcd", "n_fc", "n_sc", "n_fail", "pass_rate", "top_sgpa"
     )
 
 
 def department_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pass rate per cohort over its newest run."""
-    return reports.department_pass_rates(_graded(spark, root))
+    return reports.department_pass_rates(grading.classify_student(_gpa(spark, root)))
 
 
 def pending_backlogs(spark: SparkSession, root: str) -> DataFrame:
@@ -370,6 +371,16 @@ def pending_backlogs(spark: SparkSession, root: str) -> DataFrame:
     return reports.pending_backlogs(_t(spark, root, "marks"))
 
 
+def subject_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject: students who never failed it, cleared it or still have it open."""
+    return reports.subject_bottlenecks(_t(spark, root, "marks"))
+
+
+def revaluation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each new run of a cohort changed for its students, and failures cleared."""
+    return reports.revaluation_changes(_t(spark, root, "marks"))
+
+
 def student_backlog_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per student: pending backlogs, the credits they carry and the oldest one."""
     return reports.student_backlog_summary(_t(spark, root, "marks"), _t(spark, root, "subjects")).select(
@@ -413,12 +424,25 @@ def upsert_ledger(spark: SparkSession, root: str) -> DataFrame:
     return jobs.merge_ledger(
         spark,
         _t(spark, root, "ledger"),
-        _graded(spark, root),
+        _gpa(spark, root),
         _out(spark, "ledger"),
         source_paths=[table_path(root, "ledger")],
     ).select(*LEDGER_COLUMNS)
 
 
+def import_result_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after importing every written result sheet, with the average after each semester.
+
+    Writes the graded sheets per cohort run, reads them back by column name
+    and merges them into a new ledger snapshot.
+    """
+    out = _out(spark, "sheet_import")
+    sinks.write_partitioned(_graded(spark, root), f"{out}/reports/result_sheet", list(COHORT_RUN))
+    return jobs.import_result_sheets(
+        spark, _t(spark, root, "ledger"), f"{out}/reports", f"{out}/ledger", source_paths=[table_path(root, "ledger")]
+    ).select(*LEDGER_COLUMNS)
+
+
 def cumulative_gpa(spark: SparkSession, root: str) -> DataFrame:
     """CGPA up to semester 6 stamped on every ledger row it covers."""
     return history.cumulative_gpa(_t(spark, root, "ledger"), upto=6).select("usn", "semester", "cgpa")
@@ -437,7 +461,7 @@ def cgpa_history(spark: SparkSession, root: str) -> DataFrame:
     """
     path = _out(spark, "ledger")
     jobs.refresh_ledger(
-        _t(spark, root, "ledger"), _graded(spark, root), path, upto=8, source_paths=[table_path(root, "ledger")]
+        _t(spark, root, "ledger"), _gpa(spark, root), path, upto=8, source_paths=[table_path(root, "ledger")]
     )
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 

@@ -189,6 +189,32 @@ SELECT department, scheme, cohort_semester, run_id, count(*) AS n_students,
   (count(*) FILTER (WHERE class <> 'Fail'))::DOUBLE / count(*) AS pass_rate
 FROM newest WHERE run_id = top_run GROUP BY ALL"""
 
+SUBJECT_BOTTLENECKS_SQL = f"""WITH attempts AS (
+  SELECT usn, {_code('subject_code')} AS subject_code, bool_or(coalesce(result = 'F', false)) AS failed_once,
+    first(coalesce(result = 'F', false) ORDER BY announced_date DESC NULLS LAST, run_id DESC NULLS LAST, id DESC NULLS LAST,
+          coalesce(result = 'F', false) DESC) AS open_now
+  FROM marks GROUP BY ALL)
+SELECT subject_code, count(*) AS n_students, count(*) FILTER (WHERE NOT failed_once) AS n_never_failed,
+  count(*) FILTER (WHERE failed_once AND NOT open_now) AS n_cleared, count(*) FILTER (WHERE open_now) AS n_open,
+  count(*) FILTER (WHERE failed_once AND NOT open_now) / nullif(count(*) FILTER (WHERE failed_once), 0) AS clear_rate
+FROM attempts GROUP BY subject_code"""
+
+REVALUATION_CHANGES_SQL = f"""WITH {_REPAIRED},
+standing AS (
+  SELECT department, scheme, cohort_semester, usn, code_key AS subject_code, run_id, total_r AS total_marks, result_r AS result
+  FROM repaired WHERE run_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY department, scheme, cohort_semester, usn, code_key, run_id
+    ORDER BY id DESC NULLS LAST, total_r DESC NULLS LAST, result_r DESC) = 1),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY department, scheme, cohort_semester, usn, subject_code ORDER BY run_id) AS k FROM standing)
+SELECT n.department, n.scheme, n.cohort_semester, n.run_id, n.usn, n.subject_code, p.run_id AS prev_run_id,
+  p.total_marks AS prev_total, n.total_marks, p.result AS prev_result, n.result,
+  CASE WHEN p.result = 'F' AND n.result <> 'F' THEN 'cleared' WHEN n.result = 'F' AND p.result <> 'F' THEN 'failed' ELSE 'changed' END AS outcome
+FROM numbered n JOIN numbered p ON n.k = p.k + 1 AND n.department IS NOT DISTINCT FROM p.department
+  AND n.scheme IS NOT DISTINCT FROM p.scheme AND n.cohort_semester IS NOT DISTINCT FROM p.cohort_semester
+  AND n.usn IS NOT DISTINCT FROM p.usn AND n.subject_code IS NOT DISTINCT FROM p.subject_code
+WHERE n.total_marks IS DISTINCT FROM p.total_marks OR n.result <> p.result"""
+
 PENDING_BACKLOGS_SQL = f"""WITH {_REPAIRED},
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY usn, code_key
@@ -339,6 +365,14 @@ merged AS (
 UPSERT_LEDGER_SQL = f"""WITH {_UPSERT}
 SELECT usn, student_name, department, semester, scheme, sgpa, total_credits, cgpa FROM merged"""
 
+IMPORT_RESULT_SHEETS_SQL = f"""WITH {_UPSERT},
+sums AS (
+  SELECT a.usn, a.semester, sum((b.sgpa * 100)::BIGINT * b.total_credits) AS num, sum(b.total_credits) AS den
+  FROM merged a JOIN merged b ON a.usn = b.usn AND b.semester <= a.semester GROUP BY ALL)
+SELECT m.usn, student_name, department, m.semester, scheme, sgpa, total_credits,
+  CASE WHEN den = 0 THEN 0::DECIMAL(4,2) ELSE (((2 * num + den) // (2 * den)) / 100.0)::DECIMAL(4,2) END AS cgpa
+FROM merged m LEFT JOIN sums s ON m.usn = s.usn AND m.semester = s.semester"""
+
 CGPA_HISTORY_SQL = f"""WITH {_UPSERT},{_cumulative('merged', 8)}
 SELECT usn, student_name, department, semester, scheme, sgpa, total_credits, cgpa_new AS cgpa FROM stamped"""
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.operators import grading, history
+from gradeflow.operators import grading, history, marks as mark_ops
 from gradeflow.operators import reports as reports_ops
 from gradeflow.plans import jobs
 from gradeflow.sources import documents, sinks
@@ -219,3 +219,32 @@ def test_csv_report_export_reads_back_by_name(spark, sf0001, scratch):
     assert float(row.sgpa) == float(want.sgpa)
     assert [s["subject_code"] for s in json.loads(row.subjects)] == [s.subject_code for s in want.subjects]
     assert spark.read.option("header", True).csv(f"{scratch}/csv/result_counts").count() == counts.count()
+
+
+def test_second_manifest_keeps_earlier_admissions(spark, sf0001, scratch):
+    manifest = read_table(spark, sf0001, "uploads")
+    runs = [r.run_id for r in jobs.uploads.admit_uploads(manifest).filter("accepted").select("run_id").distinct().orderBy("run_id").limit(2).collect()]
+    admitted = f"{scratch}/admitted-twice"
+    # Both manifests are filed under one cohort, made up for the test.
+    one_cohort = manifest.withColumns({"department": F.lit("CSE"), "scheme": F.lit(2021), "cohort_semester": F.lit(3)})
+    counts = []
+    for run in runs:
+        log = jobs.admit_and_log(one_cohort.filter(F.col("run_id") == run), f"{scratch}/log-twice", admitted)
+        counts.append(log.filter((F.col("run_id") == run) & F.col("accepted")).count())
+    assert all(counts)
+    assert spark.read.parquet(admitted).count() == sum(counts)
+
+
+def test_importing_the_same_sheets_twice_changes_nothing(spark, sf0001, scratch):
+    root = f"{scratch}/sheets"
+    sheet = grading.grade_cohorts(read_table(spark, sf0001, "marks").limit(500), read_table(spark, sf0001, "subjects"))
+    sinks.write_partitioned(sheet, f"{root}/result_sheet", ["department", "scheme", "cohort_semester", "run_id"])
+    once = jobs.import_result_sheets(spark, read_table(spark, sf0001, "ledger"), root, f"{scratch}/ledger-1")
+    twice = jobs.import_result_sheets(spark, once, root, f"{scratch}/ledger-2")
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_new_codes_are_numbered_in_order_over_many_ranges(spark):
+    codes = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("code"))
+    found = mark_ops.number_in_order(codes, "code", 70).orderBy("code").collect()
+    assert [r.position for r in found] == list(range(71, 5071))
