@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     admit = commands.add_parser("admit", help="judge the upload manifest")
     admit.add_argument("--tables", required=True)
     admit.add_argument("--log", required=True, help="decision log, partitioned by upload batch")
-    admit.add_argument("--admitted", required=True, help="accepted uploads, partitioned by cohort folder")
+    admit.add_argument("--admitted", required=True, help="accepted uploads, partitioned by cohort and run")
 
     stream = commands.add_parser("refresh", help="regrade as card files arrive")
     stream.add_argument("--tables", required=True, help="folder holding the subjects table")
