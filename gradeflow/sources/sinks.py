@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradeflow.operators.reports import with_ratio_labels
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
 from gradeflow.sources.tables import file_system, path_exists
 
@@ -53,8 +54,17 @@ def write_snapshot(df: DataFrame, path: str, source_paths=()) -> None:
 
 
 def flatten_sheet(sheet: DataFrame) -> DataFrame:
-    """Result sheet with the subject list as a JSON column, for CSV export."""
-    return sheet.withColumn("subjects", F.to_json("subjects"))
+    """Result sheet with one group of columns per subject, for spreadsheets.
+
+    The i-th subject of a student in card order fills ``subject_code_i``,
+    ``subject_name_i`` and so on, up to the sheet's longest list; unused
+    columns are NULL. Subject names keep their line breaks, which CSV quotes:
+    Spark reads such a file back with ``multiLine``.
+    """
+    longest = sheet.agg(F.coalesce(F.max(F.size("subjects")), F.lit(0)).alias("n")).first()["n"]
+    fields = sheet.schema["subjects"].dataType.elementType.names
+    groups = [F.get("subjects", F.lit(i))[f].alias(f"{f}_{i + 1}") for i in range(longest) for f in fields]
+    return sheet.select("*", *groups).drop("subjects")
 
 
 def write_report(
@@ -63,11 +73,13 @@ def write_report(
     """Replace each written cohort run's three report tables under ``root``.
 
     The tables are partitioned by cohort and run, so one cohort's rerun
-    replaces that cohort's sheets only.
+    replaces that cohort's sheets only. CSV sheets have a group of columns per
+    subject, and counts also as ``n/total`` labels.
     """
     parts = list(COHORT_RUN)
-    out_sheet = flatten_sheet(sheet) if fmt == "csv" else sheet
-    for name, df in zip(REPORT_TABLES, (out_sheet, counts, toppers)):
+    if fmt == "csv":
+        sheet, counts = flatten_sheet(sheet), with_ratio_labels(counts)
+    for name, df in zip(REPORT_TABLES, (sheet, counts, toppers)):
         write_partitioned(df, f"{root.rstrip('/')}/{name}", parts, fmt=fmt)
 
 

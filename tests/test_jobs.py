@@ -199,14 +199,12 @@ def test_job_queries_on_empty_marks(spark, sf0001, scratch):
 
 
 def test_csv_report_export_reads_back_by_name(spark, sf0001, scratch):
-    import json
-
     marks, subjects = read_table(spark, sf0001, "marks"), read_table(spark, sf0001, "subjects")
     sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
     counts = reports_ops.subject_distribution(marks)
     top = grading.toppers(sheet).select("department", "scheme", "cohort_semester", "run_id", "usn", "sgpa", "rank")
     sinks.write_report(sheet, counts, top, f"{scratch}/csv", fmt="csv")
-    back = spark.read.option("header", True).csv(f"{scratch}/csv/result_sheet")
+    back = spark.read.option("header", True).option("multiLine", True).csv(f"{scratch}/csv/result_sheet")
     assert back.count() == sheet.count()
     row = back.orderBy("usn", "semester", "run_id").first()
     want = sheet.filter(
@@ -217,8 +215,12 @@ def test_csv_report_export_reads_back_by_name(spark, sf0001, scratch):
         & (F.col("department") == row.department)
     ).first()
     assert float(row.sgpa) == float(want.sgpa)
-    assert [s["subject_code"] for s in json.loads(row.subjects)] == [s.subject_code for s in want.subjects]
-    assert spark.read.option("header", True).csv(f"{scratch}/csv/result_counts").count() == counts.count()
+    for i, subject in enumerate(want.subjects, 1):
+        assert row[f"subject_code_{i}"] == subject.subject_code
+        assert int(row[f"total_marks_{i}"]) == subject.total_marks
+    labelled = spark.read.option("header", True).csv(f"{scratch}/csv/result_counts")
+    assert labelled.count() == counts.count()
+    assert labelled.filter("n_fail_label != concat(n_fail, '/', n_total)").isEmpty()
 
 
 def test_second_manifest_keeps_earlier_admissions(spark, sf0001, scratch):
