@@ -33,7 +33,7 @@ ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing whitespace of any kind."""
-    return F.regexp_replace(col, rf"\A{WS}+|{WS}+\z", "")
+    return F.regexp_replace(col, rf"\A{WS}++|(?<!{WS}){WS}++\z", "")
 
 
 def norm_code(col: Column) -> Column:

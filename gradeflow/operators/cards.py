@@ -26,23 +26,45 @@ USN_LABEL = rf"(?iu)University{WS}+Seat{WS}+Number{WS}*:"
 NAME_LABEL = rf"(?iu)Student{WS}+Name{WS}*:"
 SEMESTER_LABEL = rf"(?iu)Semester{WS}*:"
 
+
+def _subject_line(code: str, name_char: str) -> str:
+    """Pattern of one subject line, with a group per entry of ``FIELDS``.
+
+    Runs of blanks, digits and letters are taken whole, so every way of reading
+    a line is tried once. A name of blanks only leaves its group unset.
+    """
+    return (
+        rf"({code})(?:{WS}++((?:{name_char})+?)(?<!{WS}){WS}++|{WS}{{3,}}+)([0-9]++){WS}++"
+        rf"(?:([0-9]++){WS}++|(?<={WS}{{2}}))([0-9]++){WS}++([A-Z]){WS}++({ISO_DATE})"
+    )
+
+
+def _scan(start: str, code: str, name_char: str) -> str:
+    """Pattern that finds subject lines (group 1) in time linear in the text.
+
+    Where a code starts no subject line, no later code can start one before
+    the name is cut off, so that whole stretch is matched without group 1 and
+    never searched again. ``\\G`` lets a code start right after a match.
+    """
+    return rf"(?:\G|{start})(?:({_subject_line(code, name_char)})|{code}{WS}(?:{name_char})*+)"
+
+
+NAME_CHAR = rf"[\p{{L}}\p{{N}}_{WS_CHARS}#-]"
+
 # Subject line, strict form: the code may start with digits (21CS32 is kept
 # whole) and the name may wrap lines but never runs past a date, so a
 # malformed line is rejected instead of swallowing the next line's marks.
-STRICT_CODE = r"[0-9]*[A-Za-z]+[0-9]+[A-Za-z]*"
-NAME_CHAR = rf"[\p{{L}}\p{{N}}_{WS_CHARS}#-]"
-STRICT_LINE = (
-    rf"({STRICT_CODE}){WS}+((?:(?!{ISO_DATE}){NAME_CHAR})+?){WS}+([0-9]+){WS}+([0-9]*){WS}+([0-9]+)"
-    rf"{WS}+([A-Z]){WS}+({ISO_DATE})"
-)
+STRICT_CODE = r"[0-9]*+[A-Za-z]++[0-9]++[A-Za-z]*+"
+STRICT_NAME_CHAR = rf"(?!{ISO_DATE}){NAME_CHAR}"
+STRICT_LINE = _subject_line(STRICT_CODE, STRICT_NAME_CHAR)
+STRICT_SCAN = _scan(r"(?<![0-9A-Za-z])|(?<![0-9])(?=[0-9])", STRICT_CODE, STRICT_NAME_CHAR)
 
 # Subject line, permissive form of the original results job: the code starts
 # at a letter, so a leading 21 is dropped, and the lazy name may run into the
 # next line when a line does not fit.
-LENIENT_LINE = (
-    rf"([A-Za-z]+[0-9]+[A-Za-z]*){WS}+({NAME_CHAR}+?){WS}+([0-9]+){WS}+([0-9]*){WS}+([0-9]+)"
-    rf"{WS}+([A-ZW]){WS}+({ISO_DATE})"
-)
+LENIENT_CODE = r"[A-Za-z]++[0-9]++[A-Za-z]*+"
+LENIENT_LINE = _subject_line(LENIENT_CODE, NAME_CHAR)
+LENIENT_SCAN = _scan(r"(?<![A-Za-z])", LENIENT_CODE, NAME_CHAR)
 
 # Private-use character (U+E000) marking the end of each accepted subject line.
 MATCH_END = "\ue000"
@@ -109,12 +131,12 @@ def card_marks(cards: DataFrame, strict: bool = True) -> DataFrame:
     (match order from 0) and the subject fields. ``strict=False`` applies the
     original permissive rule for comparison with old stored marks.
     """
-    pattern = STRICT_LINE if strict else LENIENT_LINE
+    pattern, scan = (STRICT_LINE, STRICT_SCAN) if strict else (LENIENT_LINE, LENIENT_SCAN)
     readable = cards.filter(F.col("text").isNotNull()).withColumn("_clean", clean_card_text(F.col("text")))
     with_header = readable.withColumns(header_fields(F.col("_clean")))
     exploded = with_header.select(
         *[c for c in with_header.columns if c not in ("text", "_clean")],
-        F.posexplode(F.regexp_extract_all(F.col("_clean"), F.lit(pattern), 0)).alias("row_pos", "_match"),
+        F.posexplode(F.array_remove(F.regexp_extract_all(F.col("_clean"), F.lit(scan), 1), "")).alias("row_pos", "_match"),
     )
     return exploded.withColumns(_split_match(F.col("_match"), pattern)).withColumn(
         "row_pos", F.col("row_pos").cast("int")
@@ -125,8 +147,10 @@ def _marked(text):
     """Cleaned text with MATCH_END inserted after every accepted subject line.
 
     A MATCH_END that the card itself holds becomes U+FFFD, which no line rule accepts either.
+    Stretches that the scan skips are marked too at first; only subject lines end in a date.
     """
-    return F.regexp_replace(F.translate(clean_card_text(text), MATCH_END, "\ufffd"), STRICT_LINE, "$0" + MATCH_END)
+    scanned = F.regexp_replace(F.translate(clean_card_text(text), MATCH_END, "\ufffd"), STRICT_SCAN, "$0" + MATCH_END)
+    return F.regexp_replace(scanned, f"(?<!{ISO_DATE}){MATCH_END}", "")
 
 
 def _is_rejected(line):
