@@ -8,12 +8,15 @@ the model labels difficult when the word alone is the document.
 Scale notes. Training and evaluation are MLlib jobs over DataFrames. Scoring
 never sends sections through Python: words are counted per section, the
 distinct words are classified once by the fitted pipeline, and the labels are
-joined back to the per-section counts. A very common word is one row per
-section after the pre-aggregation, so it cannot skew the join.
+joined back to the per-section counts. Only words labelled difficult are joined,
+so common plain words, which occur in almost every section, stay out of the
+shuffle.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
@@ -24,6 +27,9 @@ from pyspark.sql.window import Window
 from gradeflow import policy
 from gradeflow.functions import strip
 from gradeflow.functions.text import WS
+from gradeflow.session import shared_dir
+
+log = logging.getLogger(__name__)
 
 # Tokens: maximal runs of two or more word characters, after lower-casing.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
@@ -136,7 +142,8 @@ def train_difficulty_model(terms: DataFrame, seed: int = SEED, max_iter: int = 1
     The vocabulary is fitted on all valid rows, then a seeded 80/20 random
     split of rows gives the training rows; repeated words fall on both sides.
     The SVM minimises mean hinge loss + regParam/2 ||w||^2 with regParam =
-    1/n_train, the objective of a C = 1 soft-margin SVM, on raw counts.
+    1/n_train, the objective of a C = 1 soft-margin SVM, on raw counts. A solver
+    that is still improving after ``max_iter`` passes is reported in the log.
     """
     valid = valid_terms(terms).select(F.col("text").alias("__doc"), F.col("label").cast("double").alias("label"))
     tokenizer = RegexTokenizer(inputCol="__doc", outputCol="tokens", pattern=TOKEN, gaps=False, toLowercase=True, minTokenLength=1)
@@ -171,6 +178,8 @@ def train_difficulty_model(terms: DataFrame, seed: int = SEED, max_iter: int = 1
         maxIter=max_iter,
     ).fit(features)
     features.unpersist()
+    if svm.hasSummary and svm.summary().totalIterations >= max_iter:
+        log.warning("the difficulty model was still improving after %d passes; raise max_iter", max_iter)
     return DifficultyModel(PipelineModel(stages=[tokenizer, vectorizer, svm]), train, test, int(n_train))
 
 
@@ -193,38 +202,36 @@ def evaluate_model(model: DifficultyModel) -> DataFrame:
 # ------------------------------------------------------------ scoring
 
 
-def section_words(sections: DataFrame) -> DataFrame:
-    """Per (syllabus_id, subject_code, word): occurrences in the section.
+def _words(section):
+    """Words of a section: every literal ``Module`` becomes a space, also inside a word, then whitespace splits."""
+    words = F.split(F.replace(section, F.lit(policy.MODULE_WORD), F.lit(" ")), f"{WS}+", -1)
+    return F.filter(words, lambda word: word != "")
 
-    Every literal ``Module`` becomes a space (also inside a word), then the
-    section splits on whitespace.
-    """
-    words = F.split(F.replace(F.col("section"), F.lit(policy.MODULE_WORD), F.lit(" ")), f"{WS}+", -1)
+
+def section_words(sections: DataFrame) -> DataFrame:
+    """Per (syllabus_id, subject_code, word): occurrences in the section."""
     return (
-        sections.select("syllabus_id", "subject_code", F.explode(words).alias("word"))
-        .filter(F.col("word") != "")
+        sections.select("syllabus_id", "subject_code", F.explode(_words(F.col("section"))).alias("word"))
         .groupBy("syllabus_id", "subject_code", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def score_difficulty(subjects: DataFrame, model: DifficultyModel) -> DataFrame:
-    """Add ``word_count`` and ``score`` (words labelled difficult) per subject."""
+    """Add ``word_count`` and ``score`` (words labelled difficult) per subject.
+
+    The subjects are stored once in the checkpoint folder, so that the word
+    list, the counts and the result do not each parse the syllabi again.
+    """
+    shared_dir(subjects.sparkSession)
+    subjects = subjects.checkpoint()
     counts = section_words(subjects)
-    labels = model.predict(counts.select(F.col("word").alias("__doc")).distinct(), text_col="__doc").select(
-        F.col("__doc").alias("word"), "predicted"
-    )
-    scored = (
-        counts.join(labels, "word", "left")
-        .groupBy("syllabus_id", "subject_code")
-        .agg(
-            F.sum("n").alias("word_count"),
-            F.sum(F.col("n") * F.coalesce(F.col("predicted"), F.lit(0))).alias("score"),
-        )
-    )
+    labels = model.predict(counts.select(F.col("word").alias("__doc")).distinct(), text_col="__doc")
+    difficult = labels.filter("predicted = 1").select(F.col("__doc").alias("word"))
+    scored = counts.join(difficult, "word").groupBy("syllabus_id", "subject_code").agg(F.sum("n").alias("score"))
     return subjects.join(scored, ["syllabus_id", "subject_code"], "left").withColumns(
         {
-            "word_count": F.coalesce(F.col("word_count"), F.lit(0)).cast("long"),
+            "word_count": F.coalesce(F.size(_words(F.col("section"))), F.lit(0)).cast("long"),
             "score": F.coalesce(F.col("score"), F.lit(0)).cast("long"),
         }
     )

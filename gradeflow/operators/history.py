@@ -159,13 +159,10 @@ def student_history(history: DataFrame, students: DataFrame) -> DataFrame:
     name is neither NULL nor empty.
     """
     latest = latest_sgpa(history).join(students.select("usn").distinct(), "usn", "left_semi")
-    named = F.col("student_name").isNotNull() & (F.col("student_name") != "")
-    names = (
-        latest.filter(named)
-        .groupBy("usn")
-        .agg(F.min_by("student_name", "semester").alias("display_name"))
-    )
-    return latest.join(names, "usn", "left").select("usn", "semester", "sgpa", "display_name")
+    # A student has a handful of semesters, so the window stays small.
+    named_semester = F.when(F.col("student_name") != "", F.col("semester"))
+    display_name = F.min_by("student_name", named_semester).over(Window.partitionBy("usn"))
+    return latest.withColumn("display_name", display_name).select("usn", "semester", "sgpa", "display_name")
 
 
 def sgpa_trend(history: DataFrame) -> DataFrame:

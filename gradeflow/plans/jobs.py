@@ -237,7 +237,9 @@ def run_syllabus_difficulty(
     evaluation = diff.evaluate_model(model)
     sinks.write_snapshot(evaluation, f"{model_path}_evaluation")
     accuracy = terms.sparkSession.read.parquet(f"{model_path}_evaluation").first()["accuracy"]
-    ranked = diff.rank_difficulty(diff.score_difficulty(syllabus.syllabus_subjects(syllabi), model))
+    scored = diff.score_difficulty(syllabus.syllabus_subjects(syllabi), model)
+    # Read by the summary and by the caller: stored once, without the section texts.
+    ranked = diff.rank_difficulty(scored.drop("section")).checkpoint()
     summary = diff.difficulty_summary(ranked, syllabi).withColumn("run_id", F.lit(run_id).cast("long"))
     sinks.append_history(summary, history_path, "run_id")
     return DifficultyOutputs(ranked=ranked, summary=summary, accuracy=accuracy, model_path=model_path)

@@ -532,14 +532,16 @@ def section_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_sections(spark: SparkSession, root: str) -> DataFrame:
     """One section per code per syllabus, titles used once."""
-    return syllabus.dedupe_sections(syllabus.titled_sections(_t(spark, root, "syllabi"))).select(
+    syllabi = _t(spark, root, "syllabi")
+    return syllabus.with_sections(syllabus.dedupe_sections(syllabus.section_titles(syllabi)), syllabi).select(
         "syllabus_id", "subject_code", "mention_pos", "title", "section"
     )
 
 
 def subject_semester(spark: SparkSession, root: str) -> DataFrame:
     """Kept syllabus subjects of semesters 3-8 with their semester."""
-    return syllabus.syllabus_subjects(_t(spark, root, "syllabi")).select(
+    mentions = syllabus.section_titles(_t(spark, root, "syllabi"))
+    return syllabus.subject_semester(syllabus.dedupe_sections(mentions)).select(
         "syllabus_id", "subject_code", "semester", "mention_pos", "title"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradeflow.operators import difficulty as diff
 from gradeflow.operators import syllabus
 from gradeflow.schemas import SYLLABI, TERMS
+from gradeflow.sources.tables import read_table
 
 HARD = ["algorithm", "recursion", "eigenvalue", "convolution", "backpropagation", "cryptography"]
 EASY = ["introduction", "basics", "overview", "summary", "notes", "lab"]
@@ -74,3 +75,13 @@ def test_score_and_rank(spark, model):
     assert sorted(summary) == [3, 4, 5, 6, 7, 8]
     assert (summary[3].most_code, summary[3].least_code) == ("21CS31", "21CS32")
     assert (summary[5].most_code, summary[5].most_name, summary[5].subjects) == ("", "Unknown", [])
+
+
+def test_unfinished_training_is_reported(terms, caplog):
+    diff.train_difficulty_model(terms, max_iter=1)
+    assert "still improving after 1 passes" in caplog.text
+
+
+def test_syllabi_are_parsed_once(spark, model, sf0001):
+    scored = diff.score_difficulty(syllabus.syllabus_subjects(read_table(spark, sf0001, "syllabi")), model)
+    assert "FileScan" not in scored._jdf.queryExecution().executedPlan().toString()
