@@ -32,8 +32,12 @@ def remove_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id")
+    """Keep the document with the smallest id of every group of near copies.
+
+    Texts that share four fifths of their shingles are near copies: trained on
+    together they teach next to nothing that one of them does not.
+    """
+    kept = near_duplicates(docs, percent=80).filter("kept and doc_id is not null").select("doc_id")
     chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return chosen.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
 

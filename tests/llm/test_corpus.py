@@ -172,3 +172,11 @@ def test_pipeline_stages_keep_clean_documents(spark, sf001, scratch):
             docs = spark.read.parquet(f"{scratch}/{name}")
     kept = {r.doc_id for r in result.collect()}
     assert 9001 in kept and not kept & {9002, 9003, 9004, 9005}
+
+
+def test_pipeline_keeps_one_of_two_texts_that_share_four_fifths(spark, sf001):
+    words = [f"word{k}" for k in range(104)]
+    # 90 of 110 shingles are common: 0.82.
+    texts = [" ".join(words), " ".join(words[:94] + [f"other{k}" for k in range(10)]), " ".join(words[::-1])]
+    docs = spark.createDataFrame([(k, text, "en", "s", 1) for k, text in enumerate(texts)], DOCUMENT)
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, sf001).collect()} == {0, 2}
