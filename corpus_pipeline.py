@@ -20,8 +20,15 @@ from gradeflow.session import new_shared_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no language; name the language where it is missing."""
-    marked = identify(docs, train(docs))
+    """Drop documents that are in no language; name the language where it is missing.
+
+    Without any labelled document no language can be named, so every text with a
+    letter stays as it is.
+    """
+    model = train(docs)
+    if not model:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    marked = identify(docs, model)
     return marked.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -180,3 +180,9 @@ def test_pipeline_keeps_one_of_two_texts_that_share_four_fifths(spark, sf001):
     texts = [" ".join(words), " ".join(words[:94] + [f"other{k}" for k in range(10)]), " ".join(words[::-1])]
     docs = spark.createDataFrame([(k, text, "en", "s", 1) for k, text in enumerate(texts)], DOCUMENT)
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, sf001).collect()} == {0, 2}
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, sf001):
+    rows = [(1, "plain words", None, "s", 1), (2, "é", None, None, 1), (3, "12 !?", None, "s", 1), (4, None, None, "s", None)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCUMENT), sf001)
+    assert sorted(tuple(r) for r in kept.collect()) == [tuple(r) for r in rows[:2]]
