@@ -25,6 +25,10 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 JOIN, INSERT, RELABEL = 1, 2, 3
 NEVER = 1 << 40
+# A conversation of up to this many bytes is read by one task.
+WHOLE_BYTES = 1 << 20
+# What a turn counts besides its text.
+TURN_BYTES = 64
 
 
 def moves(role: str | None) -> dict[tuple[int, int], tuple[int, str]]:
@@ -89,13 +93,14 @@ def render(turns: list[tuple[str | None, str | None]], enter: int, leave: int |
     return "".join(pieces), cost, count
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Rendered, legal conversations from ``turns(conv_id, turn, role, text)``.
 
     Turns are read by ``turn``; equal numbers are ordered by role and a hash of
     the text. Returns ``conv_id``, ``part``, ``n_turns`` (rendered), ``cost`` of the
-    repairs and ``text``. A conversation is one row with part 0 unless it is so long
-    that several tasks hold it; its parts' texts, joined in order, are the whole.
+    repairs and ``text``. A conversation of up to ``whole_bytes`` is one row with part
+    0. Longer ones may be held by several tasks; their parts' texts, joined in
+    order, are the whole.
 
     Null and unknown roles are relabelled, null texts are empty, rows with a
     null ``conv_id`` form one conversation, repeated rows are turns of their own
@@ -105,8 +110,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     own = turns.select("conv_id", "turn", "role", "text").withColumns({"mark": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     order = ["conv_id", "turn", "role", "mark", "row"]
     shared_dir(spark)
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(TURN_BYTES))
+    long = own.groupBy("conv_id").agg(size.alias("size")).filter(F.col("size") > whole_bytes).select(F.col("conv_id").alias("long_id"), F.lit(True).alias("long"))
+    # Only long conversations are cut between turns. They are few, and sending
+    # their ids to the turns keeps a long one out of a single task.
+    own = own.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    cuts = [F.when(F.col("long"), F.col(name)) for name in order[1:]]
     # The checkpoint fixes which task holds which turns for both passes below.
-    placed = own.repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "role", "text").checkpoint()
+    placed = own.repartitionByRange("conv_id", *cuts).sortWithinPartitions(*order).select("conv_id", "role", "text").checkpoint()
 
     def stretches(batches: Iterator[pa.RecordBatch]):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))

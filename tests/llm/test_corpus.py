@@ -156,6 +156,23 @@ def test_chat_repairs_are_cheapest_and_legal(spark):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_chat_cuts_only_long_conversations(spark):
+    # Turns made up for this test.
+    rows = [(c, t, ("user", "assistant")[t % 2], f"turn {t}") for c in range(50) for t in range(9)]
+    rows += [(50, t, ("user", "assistant")[t % 2], f"turn {t}") for t in range(900)] + [(None, t, "user", "x") for t in range(9)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        whole = chat.format_conversations(turns).collect()
+        cut = chat.format_conversations(turns, whole_bytes=2_000).orderBy("conv_id", "part").collect()
+    finally:
+        spark.conf.unset(name)
+    assert len(whole) == 52 and {r.part for r in whole} == {0}
+    assert len([r for r in cut if r.conv_id != 50]) == 51 and len(cut) > 52
+    assert "".join(r.text for r in cut if r.conv_id == 50) == next(r.text for r in whole if r.conv_id == 50)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf001, scratch):
     rng = random.Random(7)
     stored = spark.read.parquet(f"{sf001}/documents.parquet").limit(150)
