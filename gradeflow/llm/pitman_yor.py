@@ -1,10 +1,10 @@
 """Score texts with a hierarchical Pitman-Yor language model of the corpus.
 
-Three levels share strength. A restaurant per context (the class of the last
-letter of the word before) holds the words seen in it; every table there sends
-one customer to the common parent restaurant of all words; its tables in turn
-draw from a spelling model, which gives every possible word some probability.
-Seating is sampled by Gibbs sweeps and averaged over them.
+Three levels share strength. A restaurant per context (the word before) holds
+the words seen after it; every table there sends one customer to the common
+parent restaurant of all words; its tables in turn draw from a spelling model,
+which gives every possible word some probability. Seating is sampled by Gibbs
+sweeps and averaged over them.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.text import fingerprints, words
+from gradeflow.llm.text import fingerprints, mix, words
 from gradeflow.session import new_shared_path
 
-CONTEXTS = 8
 DISCOUNT = 0.7
 STRENGTH = 10.0
 SWEEPS = 6
@@ -27,12 +26,19 @@ BURN_IN = 2
 # Documents scored together: their distinct words are looked up once.
 BLOCK_DOCUMENTS = 4_096
 END = np.uint64(0x9D39247E33776D41)
+# The context of the first word.
+START = np.uint64(0x2C1B3C6D297A2D39)
 END_SHARE = 0.01
 # Customers seated one by one before the rest is seated in growing parties.
 SINGLE_STEPS = 16
 
 RESULT = ["doc_id", "training", "n_tokens", "n_known", "base_score", "score", "open_score"]
-SEAT = np.dtype([("context", "u1"), ("customers", "<f4"), ("tables", "<f4")])
+SEATING = "key long, context long, n long, customers float, tables float"
+
+
+def pair_names(context: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Fingerprint of every word together with the word before it."""
+    return mix(mix(context) + names)
 
 
 def tokens_of(text: bytes | None, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,10 +47,9 @@ def tokens_of(text: bytes | None, spelling: np.ndarray) -> tuple[np.ndarray, np.
     names = np.append(fingerprints(own), END)
     joined = np.frombuffer(b" " + b" ".join([*own, b""]), np.uint8)
     gaps = np.flatnonzero(joined == 32)
-    context = np.zeros(len(names), np.int64)
+    context = np.append(START, names[:-1])
     spelled = np.full(len(names), np.log10(END_SHARE))
     if own:
-        context[1:] = 1 + joined[gaps[1:] - 1] % (CONTEXTS - 1)
         steps = np.concatenate([[0.0], np.cumsum(spelling[joined[:-1], joined[1:]])])
         spelled[:-1] = np.diff(steps[gaps]) + np.log10(1 - END_SHARE)
     return names, context, spelled
@@ -95,13 +100,11 @@ def _counts(spelling):
             if not parts:
                 continue
             names, context, spelled = (np.concatenate(x) for x in zip(*parts))
-            distinct, first, place = np.unique(names, return_index=True, return_inverse=True)
-            pair, n = np.unique(place * CONTEXTS + context, return_counts=True)
-            word = pair // CONTEXTS
+            _, first, n = np.unique(pair_names(context, names), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(distinct[word].view(np.int64)), pa.array((pair % CONTEXTS).astype(np.int8)),
-                    pa.array(n.astype(np.int64)), pa.array(spelled[first[word]].astype(np.float32)),
+                    pa.array(names[first].view(np.int64)), pa.array(context[first].view(np.int64)),
+                    pa.array(n.astype(np.int64)), pa.array(spelled[first].astype(np.float32)),
                 ],
                 ["word", "context", "n", "spelled"],
             )
@@ -110,10 +113,11 @@ def _counts(spelling):
 
 
 def _gibbs(distinct_words: int):
-    """Average seating of the words of one partition.
+    """Average seating of the words of one partition, in their contexts and in the parent.
 
     Words are spread by hash, so a partition's tables, scaled by its share of
-    all words, estimate the tables of the whole restaurants.
+    all words, estimate the tables of the whole parent restaurant. A word seen
+    once in a context has one table there; ``seats`` lists the other contexts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,88 +125,85 @@ def _gibbs(distinct_words: int):
         if not batches:
             return
         table = pa.Table.from_batches(batches).sort_by("word").combine_chunks()
+        word, single = table.column("word").to_numpy(), table.column("single").to_numpy()
         lists = table.column("seats").combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        pairs = lists.flatten()
-        context, customers = pairs.field("context").to_numpy().astype(np.int64), pairs.field("n").to_numpy()
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        context, customers, followers = (lists.flatten().field(c).to_numpy() for c in ("context", "n", "followers"))
         owner = np.repeat(np.arange(len(sizes)), sizes)
         base = 10.0 ** table.column("spelled").to_numpy().astype(np.float64)
         scale = distinct_words / len(sizes)
-        rng = np.random.default_rng(int(table.column("word")[0].as_py()) & 0xFFFFFFFF)
+        rng = np.random.default_rng(int(word[0]) & 0xFFFFFFFF)
         tables, top = np.ones(len(owner)), np.ones(len(sizes))
         mean_tables, mean_top, mean_sent = np.zeros(len(owner)), np.zeros(len(sizes)), np.zeros(len(sizes))
         for sweep in range(SWEEPS):
-            sent = np.bincount(owner, tables, len(sizes))
+            sent = single + np.bincount(owner, tables, len(sizes))
             below = STRENGTH + DISCOUNT * top.sum() * scale
             parent = (sent - DISCOUNT * top + below * base) / (STRENGTH + sent.sum() * scale)
-            open_tables = np.bincount(context, tables, CONTEXTS) * scale
-            tables = seat(customers, (STRENGTH + DISCOUNT * open_tables[context]) * parent[owner], DISCOUNT, rng)
-            sent = np.bincount(owner, tables, len(sizes))
+            tables = seat(customers, (STRENGTH + DISCOUNT * followers) * parent[owner], DISCOUNT, rng)
+            sent = single + np.bincount(owner, tables, len(sizes))
             top = seat(sent, below * base, DISCOUNT, rng)
             if sweep >= BURN_IN:
                 mean_tables += tables / (SWEEPS - BURN_IN)
                 mean_top += top / (SWEEPS - BURN_IN)
                 mean_sent += sent / (SWEEPS - BURN_IN)
-        seats = np.zeros(len(owner), SEAT)
-        seats["context"], seats["customers"], seats["tables"] = context, customers, mean_tables
-        ends = np.concatenate([[0], np.cumsum(sizes)]) * SEAT.itemsize
-        packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(seats.tobytes())])
-        out = pa.table(
-            [table.column("word"), table.column("n"), pa.array(mean_sent, pa.float32()), pa.array(mean_top, pa.float32()), packed],
-            ["word", "n", "sent", "top", "seats"],
-        )
-        yield from out.to_batches(max_chunksize=100_000)
+        pairs = pair_names(context.view(np.uint64), word[owner].view(np.uint64)).view(np.int64)
+        names = ["key", "context", "n", "customers", "tables"]
+        for columns in (
+            [word, pa.nulls(len(word), pa.int64()), table.column("n"), mean_sent, mean_top],
+            [pairs, context, customers, customers, mean_tables],
+        ):
+            out = pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
+            yield from out.cast(pa.schema(zip(names, [pa.int64()] * 3 + [pa.float32()] * 2))).to_batches(max_chunksize=100_000)
 
     return run
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seats = np.frombuffer(b"".join(batch.column(0).to_pylist()), SEAT)
-        sums = [np.bincount(seats["context"], seats[c].astype(np.float64), CONTEXTS) for c in ("customers", "tables")]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS)), *map(pa.array, sums)], ["context", "customers", "tables"])
+        context, word = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_names(context, word).view(np.int64))], ["key"])
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and pairs of words of every block."""
     for batch in batches:
         found: dict[int, list[np.ndarray]] = {}
         for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found.setdefault(block, []).append(fingerprints(words(text.as_py())))
+            names = np.concatenate([[START], fingerprints(words(text.as_py())), [END]])
+            found.setdefault(block, []).extend([names, pair_names(names[:-1], names[1:])])
         for block, parts in found.items():
-            distinct = np.unique(np.concatenate([*parts, [END]]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(distinct), block)), pa.array(distinct.view(np.int64))], ["block", "word"]
-            )
+            distinct = np.unique(np.concatenate(parts))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), block)), pa.array(distinct.view(np.int64))], ["block", "key"])
 
 
 def _score(spelling, totals: dict):
     """Texts of one block against the seating of the words they hold."""
 
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
-        order = np.argsort(model.column("word").to_numpy().view(np.uint64), kind="stable")
-        model = model.take(order)
-        known = model.column("word").to_numpy().view(np.uint64)
-        count = np.append(model.column("n").to_numpy(), 0)
-        blobs = model.column("seats").to_pylist()
-        seats = np.frombuffer(b"".join(blobs), SEAT)
-        owner = np.repeat(np.arange(len(known)), [len(x) // SEAT.itemsize for x in blobs])
-        own = np.zeros((len(known) + 1, CONTEXTS))
-        own[owner, seats["context"]] = seats["customers"] - DISCOUNT * seats["tables"]
-        shared = np.append(model.column("sent").to_numpy() - DISCOUNT * model.column("top").to_numpy(), 0.0)
+        # A block read in several batches asks for some keys more than once.
+        known, first = np.unique(model.column("key").to_numpy().view(np.uint64), return_index=True)
+        count, own, customers, tables = (
+            np.append(model.column(c).fill_null(0).to_numpy()[first], 0) for c in ("n", "own", "customers", "tables")
+        )
         sent, top, n, v = totals["sent"], totals["top"], totals["n"], totals["v"]
-        customers, tables = totals["customers"], totals["tables"]
+
+        def find(keys: np.ndarray) -> np.ndarray:
+            """Row of every key; the last row, all zeros, for unknown ones."""
+            at = np.searchsorted(known, keys)
+            hit = at < len(known)
+            hit[hit] = known[at[hit]] == keys[hit]
+            return np.where(hit, at, len(known))
+
         rows = []
         for text in texts.column("text"):
             names, context, spelled = tokens_of(text.as_py(), spelling.value)
-            at = np.searchsorted(known, names)
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == names[hit]
-            at[~hit] = len(known)
+            at, room, pair = find(names), find(context), find(pair_names(context, names))
+            hit = count[at] > 0
             base = np.log10((count[at] + 1) / (n + v + 1)).sum()
             scores = []
             for drawn in (np.where(hit, 10.0**spelled, totals["unseen"]), 10.0**spelled):
-                parent = (shared[at] + (STRENGTH + DISCOUNT * top) * drawn) / (STRENGTH + sent)
-                chance = (own[at, context] + (STRENGTH + DISCOUNT * tables[context]) * parent) / (STRENGTH + customers[context])
+                parent = (own[at] + (STRENGTH + DISCOUNT * top) * drawn) / (STRENGTH + sent)
+                chance = (own[pair] + (STRENGTH + DISCOUNT * tables[room]) * parent) / (STRENGTH + customers[room])
                 # Very long words can be less likely than a double can hold.
                 scores.append(np.log10(np.maximum(chance, 1e-300)).sum())
             rows.append((len(names), int(hit.sum()), base, *scores))
@@ -240,31 +241,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training = texts.filter("training").select("text")
     spelling = spark.sparkContext.broadcast(spelling_model(training))
 
-    counts = training.mapInArrow(_counts(spelling), "word long, context tinyint, n long, spelled float").repartition("word")
-    seen = (
-        counts.groupBy("word", "context")
-        .agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled"), F.collect_list(F.struct("context", "n")).alias("seats"))
-    )
-    path = new_shared_path(spark, "word-counts")
-    seen.write.parquet(path)
-    seen = spark.read.schema(seen.schema).parquet(path)
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = new_shared_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    # Pairs are added up in each task before they are shuffled.
+    counts = training.mapInArrow(_counts(spelling), "word long, context long, n long, spelled float")
+    pairs = stored(counts.groupBy("word", "context").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled")), "pair-counts")
+    rooms = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), F.count("*").alias("followers")), "context-counts")
+    repeated = pairs.filter("n > 1").select("word", "context", "n").join(rooms.select("context", "followers"), "context")
+    seats = repeated.groupBy("word").agg(F.collect_list(F.struct("context", "n", "followers")).alias("seats"))
+    seen = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled"), F.count_if(F.col("n") == 1).alias("single"))
+    seen = stored(seen.join(seats, "word", "left"), "word-counts")
     spelled = F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))
     n, v, spelled = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), spelled).first()
 
-    schema = "word long, n long, sent float, top float, seats binary"
-    path = new_shared_path(spark, "word-seating")
-    seen.mapInArrow(_gibbs(v), schema).write.parquet(path)
-    model = spark.read.schema(schema).parquet(path)
-    sent, top = model.agg(F.coalesce(F.sum("sent"), F.lit(0.0)), F.coalesce(F.sum("top"), F.lit(0.0))).first()
-    totals = {"n": n, "v": v, "unseen": max(1 - spelled, 1e-6), "sent": sent, "top": top, "customers": np.zeros(CONTEXTS), "tables": np.zeros(CONTEXTS)}
-    sums = model.select("seats").mapInArrow(_totals, "context long, customers double, tables double").groupBy("context")
-    for context, customers, tables in sums.agg(F.sum("customers"), F.sum("tables")).collect():
-        totals["customers"][context], totals["tables"][context] = customers, tables
-
-    wanted = texts.select("block", "text").mapInArrow(_block_words, "block long, word long")
-    answers = wanted.join(model, "word")
+    seating = stored(seen.mapInArrow(_gibbs(v), SEATING), "word-seating")
+    dishes = seating.filter("context is null")
+    sent, top = dishes.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in ("customers", "tables"))).first()
+    totals = {"n": n, "v": v, "unseen": max(1 - spelled, 1e-6), "sent": sent, "top": top}
+
+    # What a key adds as a word, as a context and as a pair of words.
+    own = (F.col("customers") - DISCOUNT * F.col("tables")).cast("float").alias("own")
+    more = seating.filter("context is not null").groupBy("context").agg(F.sum(F.col("tables") - 1).alias("more"))
+    tables = (F.col("followers") + F.coalesce("more", F.lit(0.0))).alias("tables")
+    rooms = rooms.join(more, "context", "left").select(F.col("context").alias("key"), "customers", tables)
+    model = (
+        dishes.select("key", "n", own)
+        .join(rooms, "key", "full")
+        .unionByName(seating.filter("context is not null").select("key", own), allowMissingColumns=True)
+        .unionByName(
+            pairs.filter("n = 1").select("context", "word").mapInArrow(_single_pairs, "key long").withColumn("own", F.lit(1 - DISCOUNT).cast("float")),
+            allowMissingColumns=True,
+        )
+    )
+    wanted = texts.select("block", "text").mapInArrow(_block_keys, "block long, key long")
+    answers = wanted.join(model, "key")
     scored = (
         texts.groupBy("block")
         .cogroup(answers.groupBy("block"))

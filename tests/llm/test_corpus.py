@@ -84,6 +84,14 @@ def test_language_model_beats_add_one_on_held_out_texts(spark, sf001):
     assert score_texts(odd.limit(0)).count() == 0
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    texts = ["red cat", "bad dog"] * 20
+    rows = [(k, text, True) for k, text in enumerate(texts)] + [(100 + k, t, False) for k, t in enumerate(["red cat", "bad dog", "red dog", "bad cat"])]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean"))
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert score[100] + score[101] > score[102] + score[103] + 0.5
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     values = rng.integers(-300, 300, (400, 33))
