@@ -2,12 +2,15 @@
 
 Every stage reads what the stage before it kept and returns the columns of
 ``documents``; the last returns the place of every document in a sequence.
-Tables may be empty and any column null: a row without a ``doc_id`` cannot be
-named by a decision, so only the language stage can remove it.
+Tables may be empty and any column null. Rows that share a ``doc_id`` or have
+none are documents of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,32 @@ from gradeflow.llm.packing import pack
 from gradeflow.session import new_shared_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def by_row(stage: Stage) -> Stage:
+    """Let a stage that decides by ``doc_id`` decide by row.
+
+    Where ids are missing or shared, the stage reads a stored copy whose rows are
+    numbered in the order of their ids, those without one last.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        uses = docs.groupBy("doc_id").count().agg(F.max("count").alias("most"), F.count_if(F.isnull("doc_id")).alias("missing")).first()
+        if (uses["most"] or 0) < 2 and not uses["missing"]:
+            return stage(spark, docs, root)
+        order = {"__missing": F.isnull("doc_id"), "__id": F.col("doc_id"), "__mark": F.xxhash64("text"), "__row": F.monotonically_increasing_id()}
+        placed = docs.withColumns(order).repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = placed.withColumn("doc_id", F.monotonically_increasing_id()).drop("__missing", "__mark", "__row")
+        path = new_shared_path(spark, "numbered-documents")
+        numbered.write.parquet(path)
+        result = stage(spark, spark.read.schema(numbered.schema).parquet(path), root)
+        return result.withColumn("doc_id", F.col("__id")).select(*docs.columns)
+
+    return run
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are in no language; name the language where it is missing.
 
@@ -32,23 +61,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return marked.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+@by_row
 def remove_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut repeated passages of lines; documents that consist of nothing else go."""
     cut = remove_repeated_lines(docs)
     return cut.filter("n_removed = 0 or n_removed < n_lines").select(*docs.columns)
 
 
+@by_row
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
     Texts that share four fifths of their shingles are near copies: trained on
     together they teach next to nothing that one of them does not.
     """
-    kept = near_duplicates(docs, percent=80).filter("kept and doc_id is not null").select("doc_id")
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+    kept = near_duplicates(docs, percent=80).filter("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
+@by_row
 def remove_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -211,3 +211,14 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, sf001):
     rows = [(1, "plain words", None, "s", 1), (2, "é", None, None, 1), (3, "12 !?", None, "s", 1), (4, None, None, "s", None)]
     kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCUMENT), sf001)
     assert sorted(tuple(r) for r in kept.collect()) == [tuple(r) for r in rows[:2]]
+
+
+def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    first, second, third = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(1, first), (1, second), (None, first), (None, third), (None, item), (2, item)]
+    docs = spark.createDataFrame([(i, text, "en", "s", 1) for i, text in rows], DOCUMENT)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf001)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, first), (1, second), (None, third), (2, item)}
+    clean = corpus_pipeline.remove_leaks(spark, docs, sf001)
+    assert sorted(r.text for r in clean.collect()) == sorted([first, second, first, third])
