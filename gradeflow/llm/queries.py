@@ -9,6 +9,7 @@ from gradeflow.llm import archives, benchmark_leaks, chat, language, line_window
 from gradeflow.llm import near_duplicates as nd
 from gradeflow.llm import nearest_vectors as nearest
 from gradeflow.llm import repeated_passages as passages
+from gradeflow.llm import secret_scan
 from gradeflow.session import new_shared_path
 
 
@@ -80,3 +81,18 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation with its roles repaired, as one text."""
     return chat.format_conversations(_table(spark, root, "conversations"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts per known form, and where they and other random tokens stand."""
+    found = secret_scan.find_secrets(_table(spark, root, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, ("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
