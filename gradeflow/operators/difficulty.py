@@ -20,7 +20,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -136,6 +136,39 @@ class DifficultyModel:
         self.pipeline.write().save(path)
 
 
+class WordWeights:
+    """A trained model as a table: the weight of every token, and the intercept as the weight of NULL.
+
+    It labels texts as the pipeline does, by a join with the weights, and is
+    loaded without any machine-learning code.
+    """
+
+    def __init__(self, weights: DataFrame):
+        self.weights = weights
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: DifficultyModel) -> WordWeights:
+        svm = model.pipeline.stages[2]
+        rows = [(None, float(svm.intercept)), *zip(model.vocabulary, map(float, svm.coefficients.toArray()))]
+        return cls(spark.createDataFrame(rows, "token string, weight double"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WordWeights:
+        return cls(spark.read.parquet(path))
+
+    def save(self, path: str) -> None:
+        self.weights.write.mode("errorifexists").parquet(path)
+
+    def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``predicted`` (0/1) for each distinct text in ``text_col``."""
+        intercept = self.weights.filter("token is null").first()["weight"]
+        texts = docs.select(text_col).distinct()
+        tokens = texts.select(text_col, F.explode(_tokens(F.col(text_col))).alias("token"))
+        margins = tokens.join(self.weights, "token").groupBy(text_col).agg(F.sum("weight").alias("margin"))
+        judged = texts.join(margins, text_col, "left")
+        return judged.select(text_col, (F.coalesce("margin", F.lit(0.0)) + intercept > 0).cast("int").alias("predicted"))
+
+
 def train_difficulty_model(terms: DataFrame, seed: int = SEED, max_iter: int = 100) -> DifficultyModel:
     """Fit the word-difficulty classifier.
 
@@ -217,7 +250,7 @@ def section_words(sections: DataFrame) -> DataFrame:
     )
 
 
-def score_difficulty(subjects: DataFrame, model: DifficultyModel) -> DataFrame:
+def score_difficulty(subjects: DataFrame, model: DifficultyModel | WordWeights) -> DataFrame:
     """Add ``word_count`` and ``score`` (words labelled difficult) per subject.
 
     The subjects are stored once in the checkpoint folder, so that the word
@@ -284,6 +317,12 @@ def difficulty_summary(ranked: DataFrame, syllabi: DataFrame) -> DataFrame:
     )
 
 
+def pending_analyses(syllabi: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every syllabus and semester 3..8 without a saved analysis."""
+    semesters = F.explode(F.array(*[F.lit(s) for s in policy.SYLLABUS_SEMESTERS])).alias("semester")
+    return syllabi.select("syllabus_id", semesters).distinct().join(runs, ["syllabus_id", "semester"], "left_anti")
+
+
 def stored_difficulty(runs: DataFrame) -> DataFrame:
     """The newest saved analysis per (syllabus, semester): greatest run, then id."""
     fields = ["analysis_id", "run_id", "most_code", "most_name", "least_code", "least_name", "subjects"]

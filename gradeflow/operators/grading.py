@@ -10,7 +10,7 @@ on rows use an aggregation and a join rather than an unbounded window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +18,7 @@ from gradeflow import policy
 from gradeflow.functions import grade_point, is_fail_result, sgpa, student_class, subject_class
 from gradeflow.operators.marks import attach_credits, repair_marks
 from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
+from gradeflow.session import shared_dir
 
 SUBJECT_FIELDS = (
     "subject_code",
@@ -78,14 +79,15 @@ def classify_subject(repaired: DataFrame) -> DataFrame:
     return repaired.withColumn("subject_class", subject_class(F.col("total_marks"), F.col("result")))
 
 
-def semester_gpa(graded: DataFrame, with_subjects: bool = False) -> DataFrame:
+def semester_gpa(graded: DataFrame, with_subjects: bool = False, more: tuple[Column, ...] = ()) -> DataFrame:
     """One row per student of a cohort run and card semester, with SGPA.
 
     The key is (department, scheme, cohort_semester, run_id, semester, usn,
     student_name) with a NULL semester read as 0; two spellings of a name are
     two students and rows stored twice count twice. Failed credits stay in the
     denominator. With ``with_subjects`` the graded rows are kept as a
-    ``subjects`` list in card order (path, row_pos, id).
+    ``subjects`` list in card order (path, row_pos, id). ``more`` are further
+    aggregates of a student's rows.
     """
     rows = graded.withColumn("semester", F.coalesce(F.col("semester"), F.lit(0)).cast("int"))
     aggs = [
@@ -93,6 +95,7 @@ def semester_gpa(graded: DataFrame, with_subjects: bool = False) -> DataFrame:
         F.sum(F.col("credit_points").cast("long")).alias("credit_points"),
         F.sum(F.col("total_marks").cast("long")).alias("total_marks"),
         F.bool_or(is_fail_result(F.col("result"))).alias("has_fail"),
+        *more,
     ]
     if with_subjects:
         aggs.append(F.collect_list(F.struct("path", "row_pos", "id", *SUBJECT_FIELDS)).alias("_rows"))
@@ -141,6 +144,20 @@ def grade_cohorts(marks: DataFrame, subjects: DataFrame, with_subjects: bool = F
     return rank_students(classify_student(semester_gpa(graded, with_subjects=with_subjects)))
 
 
+def grade_folders(marks: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Grade every cohort folder as a whole: the rows of all its runs count together.
+
+    One row per student of a (department, scheme, cohort_semester), as in
+    ``grade_cohorts`` but without a run, and with ``n_cards``, the distinct card
+    files behind the row.
+    """
+    pooled = grade_marks(marks, subjects).withColumn("run_id", F.lit(None).cast("long"))
+    cards = F.size(F.collect_set("path")).cast("long").alias("n_cards")
+    # Ranks read the totals again, so they are stored once.
+    shared_dir(marks.sparkSession)
+    return rank_students(classify_student(semester_gpa(pooled, more=(cards,))).checkpoint()).drop("run_id")
+
+
 def toppers(ranked: DataFrame, k: int = policy.TOPPER_RANKS) -> DataFrame:
     """Students with rank <= k in their cohort run, ties included."""
     return ranked.filter(F.col("rank") <= k)

@@ -10,12 +10,15 @@ one row per scheme for each code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gradeflow import policy
 from gradeflow.functions import is_fail_result, is_withheld_result, norm_code, utc_date
+from gradeflow.operators.difficulty import stored_difficulty
 from gradeflow.operators.grading import classify_subject, dense_rank_within
 from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.marks import catalogue_credits, repair_marks
@@ -139,6 +142,85 @@ def subject_attempts(marks: DataFrame) -> DataFrame:
     )
 
 
+def batch_progress(roster: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per admitted batch and semester: students enrolled, seen, never failed and without open backlogs.
+
+    A batch is a (department, scheme) of the roster. Each student's marks become
+    three bitmaps with a bit per semester (of the upload folder): has rows, has a
+    failure, has a subject whose latest attempt so far is a failure. The last two
+    counts take only students with rows in every semester up to this one. Marks
+    are shuffled once, combined per student, subject and semester beforehand.
+    """
+    semesters = range(1, policy.PROGRESS_SEMESTERS + 1)
+    fail = is_fail_result(F.col("result"))
+    attempt = F.struct("announced_date", "run_id", "id", fail.alias("failed"))
+    per_semester = [F.max(F.when(F.col("cohort_semester") == s, attempt)).alias(f"last_{s}") for s in semesters]
+    failures = [F.bool_or((F.col("cohort_semester") == s) & fail).alias(f"fail_{s}") for s in semesters]
+    subjects = marks.filter(F.col("cohort_semester").isin(*semesters)).groupBy(
+        "usn", norm_code(F.col("subject_code")).alias("subject_code")
+    ).agg(*per_semester, *failures)
+
+    def bitmap(flag):
+        """Bit s of the student's map is set where ``flag(s)`` holds for any subject."""
+        bits = [F.when(flag(s), F.lit(1 << s)).otherwise(0) for s in semesters]
+        return F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits))
+
+    def open_after(s):
+        upto = [F.col(f"last_{k}") for k in range(1, s + 1)]
+        return F.coalesce((F.greatest(*upto) if s > 1 else upto[0])["failed"], F.lit(False))
+
+    students = subjects.groupBy("usn").agg(
+        bitmap(lambda s: F.col(f"last_{s}").isNotNull()).alias("seen"),
+        bitmap(lambda s: F.coalesce(F.col(f"fail_{s}"), F.lit(False))).alias("failed"),
+        bitmap(open_after).alias("open"),
+    )
+    batches = roster.filter(F.col("department").isNotNull()).select("department", "scheme", "usn").distinct()
+    counts = []
+    for s in semesters:
+        upto = sum(1 << k for k in range(1, s + 1))
+        unbroken = F.col("seen").bitwiseAND(F.lit(upto)) == upto
+        counts.append(
+            F.struct(
+                F.lit(s).alias("semester"),
+                F.count(F.lit(1)).alias("n_enrolled"),
+                F.count_if(F.col("seen").bitwiseAND(F.lit(1 << s)) != 0).alias("n_appeared"),
+                F.count_if(unbroken & (F.col("failed").bitwiseAND(F.lit(upto)) == 0)).alias("n_never_failed"),
+                F.count_if(unbroken & (F.col("open").bitwiseAND(F.lit(1 << s)) == 0)).alias("n_clear"),
+            )
+        )
+    progress = batches.join(students, "usn", "left").groupBy("department", "scheme").agg(F.array(*counts).alias("counts"))
+    return progress.select("department", "scheme", F.inline("counts"))
+
+
+def difficulty_vs_results(runs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Saved difficulty rankings beside the marks that students got.
+
+    One row per syllabus, semester and subject of the newest saved analyses.
+    ``actual_rank`` counts the subjects of the same list with a lower mean total,
+    so 1 is the hardest and ties share a rank; ``rank_gap`` is its distance from
+    the predicted rank. Both are NULL for subjects without results. Marks are
+    reduced to one row per subject before anything is joined.
+    """
+    lists = stored_difficulty(runs).select("syllabus_id", "semester", F.explode("subjects").alias("subject"))
+    predicted = (
+        lists.filter(F.col("subject.code").isNotNull())
+        .groupBy("syllabus_id", "semester", norm_code(F.col("subject.code")).alias("subject_code"))
+        .agg(F.min("subject.rank").alias("predicted_rank"))
+    )
+    results = repair_marks(marks).groupBy(norm_code(F.col("subject_code")).alias("subject_code")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("total_marks").alias("mean_total"),
+        (F.count_if(is_fail_result(F.col("result"))) / F.count(F.lit(1))).alias("fail_rate"),
+    )
+    # One syllabus semester holds the subjects of one document's semester.
+    harder = Window.partitionBy("syllabus_id", "semester").orderBy(F.col("mean_total").asc_nulls_last())
+    actual = F.when(F.col("mean_total").isNotNull(), F.rank().over(harder)).cast("int")
+    compared = predicted.join(results, "subject_code", "left").withColumn("actual_rank", actual)
+    return compared.withColumns(
+        {"n_rows": F.coalesce("n_rows", F.lit(0)), "rank_gap": F.col("actual_rank") - F.col("predicted_rank")}
+    )
+
+
 def subject_bottlenecks(marks: DataFrame) -> DataFrame:
     """Per subject: students who never failed it, cleared it after failing, or still have it open.
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from gradeflow.functions import norm_code
 from gradeflow.operators import cards as card_ops
 from gradeflow.operators import difficulty as diff
-from gradeflow.operators import grading, history, marks as mark_ops, reports, syllabus, uploads
+from gradeflow.operators import grading, history, marks as mark_ops, reports, syllabus, uploads, workbooks
+from gradeflow.policy import CARD_ROOT
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
+from gradeflow.session import shared_dir
 from gradeflow.sources import sinks
 
 
@@ -32,26 +34,33 @@ class GradingOutputs:
 
 
 def grade_and_report(
-    spark: SparkSession, marks: DataFrame, subjects: DataFrame, report_root: str, history_path: str
+    spark: SparkSession,
+    marks: DataFrame,
+    subjects: DataFrame,
+    report_root: str,
+    history_path: str,
+    runs: DataFrame | None = None,
 ) -> GradingOutputs:
     """Grade every cohort run in ``marks`` and write its reports and history.
 
     Writes, partitioned by cohort and run: the result sheet, the subject result
     counts and the top-3 toppers under ``report_root``; appends the SGPA rows
     to ``history_path`` partitioned by run. Rerunning a run replaces exactly
-    its partitions. The sheet is written first and the toppers and history are
+    its partitions. ``runs`` names the cohort runs that the marks stand for, so
+    that a run whose marks are all gone loses its reports; without it only runs
+    with marks are replaced. The sheet is written first and the toppers and history are
     read from it, so the grading plan runs once.
     """
     sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
     root = report_root.rstrip("/")
-    sinks.write_partitioned(sheet, f"{root}/result_sheet", list(COHORT_RUN))
+    sinks.publish(sheet, f"{root}/result_sheet", COHORT_RUN, runs)
     written = sinks.read_cohort_table(spark, f"{root}/result_sheet", sheet.schema)
     counts = reports.subject_distribution(marks)
-    sinks.write_partitioned(counts, f"{root}/result_counts", list(COHORT_RUN))
+    sinks.publish(counts, f"{root}/result_counts", COHORT_RUN, runs)
     top = grading.toppers(written).select(*STUDENT_KEY, "sgpa", "rank")
-    sinks.write_partitioned(top, f"{root}/toppers", list(COHORT_RUN))
+    sinks.publish(top, f"{root}/toppers", COHORT_RUN, runs)
     hist = history.sgpa_history_rows(written)
-    sinks.append_history(hist, history_path, "run_id")
+    sinks.append_history(hist, history_path, covers=runs)
     return GradingOutputs(
         sheet=written,
         counts=sinks.read_cohort_table(spark, f"{root}/result_counts", counts.schema),
@@ -66,7 +75,7 @@ def write_result_sheet(spark: SparkSession, sheet: DataFrame, root: str) -> Data
     Rewriting a cohort replaces that cohort's previous sheet and leaves every
     other cohort's sheet in place.
     """
-    sinks.write_partitioned(sheet, root, list(COHORT))
+    sinks.publish(sheet, root, COHORT)
     return sinks.read_cohort_table(spark, root, sheet.schema)
 
 
@@ -122,7 +131,7 @@ def extract_card_marks(cards: DataFrame, quarantine_path: str, strict: bool = Tr
     The quarantine is partitioned by upload run and keeps each line's card
     path and line number, so a re-extracted run replaces its own lines only.
     """
-    sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, "run_id")
+    sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, covers=cards)
     return card_ops.card_marks(cards, strict=strict)
 
 
@@ -170,10 +179,71 @@ def admit_and_log(manifest: DataFrame, log_path: str, admitted_path: str) -> Dat
     logged = sinks.read_cohort_table(judged.sparkSession, log_path, judged.schema)
     runs = manifest.select(F.col("run_id").alias("judged_run")).distinct()
     accepted = logged.join(runs, F.col("run_id").eqNullSafe(F.col("judged_run")), "left_semi").filter(F.col("accepted"))
-    sinks.write_partitioned(accepted, admitted_path, list(COHORT_RUN))
+    sinks.publish(accepted, admitted_path, COHORT_RUN, manifest)
     return logged
 
 
+def grade_uploads(manifest: DataFrame, cards: DataFrame, subjects: DataFrame, root: str) -> DataFrame:
+    """From the upload manifest to grades: every cohort folder as it now stands.
+
+    The manifest decides which stored card versions are read: those of accepted
+    files that no newer file of the same name has replaced. Their marks are
+    graded over all runs of a folder. Writes under ``root``: ``results`` per
+    cohort folder, replacing the folder's previous sheet; ``quarantine``, card
+    lines that do not parse, and ``without_marks``, admitted files that gave no
+    marks, both per run. Returns the results as written.
+    """
+    spark, base, file = cards.sparkSession, root.rstrip("/"), ["path", "run_id", "uploaded_at"]
+    shared_dir(spark)
+    admitted = uploads.admit_uploads(manifest).filter("accepted").withColumn("path", F.concat(F.lit(CARD_ROOT), "target_path"))
+    current = cards.join(admitted.select(*file), file, "left_semi")
+    # Each card is extracted once; its rows are read for the grades and to find files without any.
+    marks = card_ops.card_marks(current, strict=True).withColumn("id", F.lit(None).cast("long")).checkpoint()
+    sinks.append_history(card_ops.rejected_lines(current), f"{base}/quarantine", covers=manifest)
+    silent = admitted.select("upload_id", *file).join(marks.select(*file), file, "left_anti")
+    sinks.append_history(silent, f"{base}/without_marks", covers=manifest)
+    graded = grading.grade_folders(marks, subjects)
+    sinks.publish(graded, f"{base}/results", COHORT, covers=manifest)
+    return sinks.read_cohort_table(spark, f"{base}/results", graded.schema)
+
+
+def backfill_difficulty(
+    syllabi: DataFrame, runs: DataFrame, weights_path: str, history_path: str, run_id: int
+) -> DataFrame:
+    """Analyse every syllabus semester that has no saved analysis, with a saved model.
+
+    ``weights_path`` holds a model saved as ``difficulty.WordWeights``; nothing is
+    trained. Only syllabi with pending semesters are parsed. The new analyses
+    are appended to the difficulty history under ``run_id`` and returned as
+    written.
+    """
+    spark, pair = syllabi.sparkSession, ["syllabus_id", "semester"]
+    shared_dir(spark)
+    pending = diff.pending_analyses(syllabi, runs).checkpoint()
+    waiting = syllabi.join(pending, "syllabus_id", "left_semi")
+    subjects = syllabus.syllabus_subjects(waiting).join(pending, pair, "left_semi")
+    ranked = diff.rank_difficulty(diff.score_difficulty(subjects, diff.WordWeights.load(spark, weights_path)))
+    summary = diff.difficulty_summary(ranked, waiting).join(pending, pair, "left_semi")
+    return append_difficulty_summary(spark, summary, history_path, run_id)
+
+
+def export_workbooks(marks: DataFrame, subjects: DataFrame, root: str) -> DataFrame:
+    """Write every cohort run's workbook as flat files and return its cells.
+
+    ``root/cells`` holds the sheets as rows, ``root/files`` one CSV file per sheet
+    (more for very long ones, each with the header), both per cohort run. A
+    rerun replaces the run's workbook.
+    """
+    spark, base = marks.sparkSession, root.rstrip("/")
+    shared_dir(spark)
+    sheet = grading.grade_cohorts(marks, subjects, with_subjects=True).checkpoint()
+    cells = workbooks.workbook_cells(sheet, reports.subject_distribution(marks))
+    sinks.publish(cells, f"{base}/cells", COHORT_RUN)
+    written = sinks.read_cohort_table(spark, f"{base}/cells", cells.schema)
+    sinks.publish(workbooks.sheet_files(written), f"{base}/files", [*COHORT_RUN, "sheet", "part"], fmt="text")
+    return written
+
+
 def write_deduplicated_marks(marks: DataFrame, path: str) -> None:
     """Write one copy of every stored row (the lowest id of each copy group)."""
     deduped = mark_ops.dedupe_marks(marks).drop("copies")
@@ -202,8 +272,8 @@ def correct_and_regrade(marks: DataFrame, edits: DataFrame, subjects: DataFrame,
 def ingest_card_files(cards: DataFrame, subjects: DataFrame, marks_path: str, quarantine_path: str) -> DataFrame:
     """Cards to repaired marks rows and quarantined lines, per upload run; returns the written rows."""
     rows = card_ops.ingest_cards(cards, subjects)
-    sinks.append_history(rows, marks_path, "run_id")
-    sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, "run_id")
+    sinks.append_history(rows, marks_path, covers=cards)
+    sinks.append_history(card_ops.rejected_lines(cards), quarantine_path, covers=cards)
     return sinks.read_cohort_table(cards.sparkSession, marks_path, rows.schema)
 
 

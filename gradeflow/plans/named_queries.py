@@ -21,8 +21,8 @@ from gradeflow.operators import cards as card_ops
 from gradeflow.operators import difficulty as diff
 from gradeflow.operators import grading, history, marks as mark_ops, reconcile, reports, syllabus, uploads
 from gradeflow.plans import jobs
-from gradeflow.schemas import COHORT_RUN, STUDENT_KEY
-from gradeflow.session import new_shared_path
+from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
+from gradeflow.session import new_shared_path, shared_dir
 from gradeflow.sources import sinks
 from gradeflow.sources.tables import read_table, stream_table, table_path
 from gradeflow.streaming import monitors
@@ -61,6 +61,12 @@ def _gpa(spark, root) -> DataFrame:
     return grading.semester_gpa(grading.grade_marks(_t(spark, root, "marks"), _t(spark, root, "subjects")))
 
 
+def _totals(spark, root) -> DataFrame:
+    """Semester totals of every student, stored once: ranks and counts read them again."""
+    shared_dir(spark)
+    return _gpa(spark, root).checkpoint()
+
+
 def _out(spark, name: str) -> str:
     """A fresh output folder for one run of a job."""
     return new_shared_path(spark, name)
@@ -144,6 +150,20 @@ def admit_uploads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def grade_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Grades of every cohort folder from its admitted files, over all runs.
+
+    Runs the whole job from the upload manifest: card lines that do not parse
+    are quarantined, admitted files without marks listed, and a folder's
+    previous result sheet is replaced.
+    """
+    graded = jobs.grade_uploads(_t(spark, root, "uploads"), _t(spark, root, "cards"), _t(spark, root, "subjects"), _out(spark, "upload_grading"))
+    return graded.select(
+        *COHORT, "semester", "usn", "student_name", "n_cards", "total_credits", "credit_points", "total_marks",
+        "has_fail", "sgpa", "percentage", "class", "rank",
+    )
+
+
 def upload_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files submitted per UTC day and cohort, counted by the streaming monitor.
 
@@ -263,12 +283,12 @@ def classify_student(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_students(spark: SparkSession, root: str) -> DataFrame:
     """Dense SGPA rank of every student within the cohort run."""
-    return grading.rank_students(_gpa(spark, root)).select(*STUDENT_KEY, "sgpa", "rank")
+    return grading.rank_students(_totals(spark, root)).select(*STUDENT_KEY, "sgpa", "rank")
 
 
 def toppers(spark: SparkSession, root: str) -> DataFrame:
     """Top three ranks of every cohort run, ties included, ordered by rank then name."""
-    ranked = grading.rank_students(_gpa(spark, root))
+    ranked = grading.rank_students(_totals(spark, root))
     return (
         grading.toppers(ranked)
         .select(*STUDENT_KEY, "sgpa", "rank")
@@ -278,7 +298,7 @@ def toppers(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_students(spark: SparkSession, root: str) -> DataFrame:
     """Students classed Fail, with the number failed in their cohort run."""
-    return grading.failed_students(grading.classify_student(_gpa(spark, root))).select(
+    return grading.failed_students(grading.classify_student(_totals(spark, root))).select(
         *STUDENT_KEY, "sgpa", "n_failed_in_run"
     )
 
@@ -329,6 +349,15 @@ def regrade_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     return regraded.select(*GRADE_COLUMNS)
 
 
+def cohort_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Each cohort run's workbook as flat sheets: results, counts per subject and toppers.
+
+    The sheets are also written as CSV files that a spreadsheet can open.
+    """
+    cells = jobs.export_workbooks(_t(spark, root, "marks"), _t(spark, root, "subjects"), _out(spark, "workbooks"))
+    return cells.select(*COHORT_RUN, "sheet", "is_header", "cells")
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -376,6 +405,18 @@ def subject_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     return reports.subject_bottlenecks(_t(spark, root, "marks"))
 
 
+def batch_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per admitted batch and semester: students enrolled, seen, never failed and without open backlogs."""
+    return reports.batch_progress(_t(spark, root, "roster"), _t(spark, root, "marks"))
+
+
+def difficulty_vs_results(spark: SparkSession, root: str) -> DataFrame:
+    """Saved difficulty rankings compared with the marks that students got."""
+    return reports.difficulty_vs_results(_t(spark, root, "difficulty_runs"), _t(spark, root, "marks")).select(
+        "syllabus_id", "semester", "subject_code", "predicted_rank", "n_rows", "mean_total", "fail_rate", "actual_rank", "rank_gap"
+    )
+
+
 def revaluation_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each new run of a cohort changed for its students, and failures cleared."""
     return reports.revaluation_changes(_t(spark, root, "marks"))
@@ -637,6 +678,23 @@ def difficulty_summary(spark: SparkSession, root: str) -> DataFrame:
     return written.select(*summary.columns)
 
 
+def backfill_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Analyses of every syllabus semester that has none yet, scored with a saved model.
+
+    The classifier is trained and saved as a table of word weights first. The
+    analyses are scored from the loaded table and appended to the difficulty
+    history.
+    """
+    out = _out(spark, "difficulty_backfill")
+    diff.WordWeights.of(spark, _model(spark, root)).save(f"{out}/weights")
+    written = jobs.backfill_difficulty(
+        _t(spark, root, "syllabi"), _t(spark, root, "difficulty_runs"), f"{out}/weights", f"{out}/history", _next_analysis_run(spark, root)
+    )
+    return written.select(
+        "syllabus_id", "semester", F.size("subjects").alias("n_subjects"), "most_code", "most_name", "least_code", "least_name", "subjects"
+    )
+
+
 def stored_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """The newest saved analysis per syllabus and semester."""
     return diff.stored_difficulty(_t(spark, root, "difficulty_runs"))

@@ -470,6 +470,38 @@ u AS (SELECT tokens, unnest(list_distinct(tokens)) AS token FROM d)
 SELECT token, count(*) AS n_docs, sum(len(list_filter(tokens, lambda t: t = token))) AS n_occurrences FROM u GROUP BY token"""
 
 
+BATCH_PROGRESS_SQL = f"""
+WITH batch AS (SELECT DISTINCT department, scheme, usn FROM roster WHERE department IS NOT NULL),
+semesters AS (SELECT unnest(range(1, 9))::INT AS semester),
+rows_of AS (SELECT usn, cohort_semester AS taken, {_code('subject_code')} AS code, announced_date, run_id, id,
+            coalesce(result = 'F', false) AS failed FROM marks WHERE cohort_semester BETWEEN 1 AND 8),
+upto AS (SELECT s.semester, r.* FROM semesters s JOIN rows_of r ON r.taken <= s.semester),
+latest AS (SELECT *, row_number() OVER (PARTITION BY semester, usn, code
+             ORDER BY announced_date DESC NULLS LAST, run_id DESC NULLS LAST, id DESC) AS rn FROM upto),
+student AS (SELECT semester, usn, count(DISTINCT taken) = semester AS unbroken, bool_or(taken = semester) AS appeared,
+            bool_or(failed) AS ever_failed, bool_or(failed AND rn = 1) AS open FROM latest GROUP BY semester, usn)
+SELECT b.department, b.scheme, s.semester, count(*) AS n_enrolled,
+  count(*) FILTER (t.appeared) AS n_appeared,
+  count(*) FILTER (t.unbroken AND NOT t.ever_failed) AS n_never_failed,
+  count(*) FILTER (t.unbroken AND NOT t.open) AS n_clear
+FROM batch b CROSS JOIN semesters s LEFT JOIN student t ON t.usn = b.usn AND t.semester = s.semester GROUP BY ALL"""
+
+DIFFICULTY_VS_RESULTS_SQL = f"""
+WITH {_REPAIRED},
+newest AS (SELECT *, row_number() OVER (PARTITION BY syllabus_id, semester ORDER BY run_id DESC, analysis_id DESC) AS rn FROM difficulty_runs),
+entry AS (SELECT syllabus_id, semester, unnest(subjects) AS s FROM newest WHERE rn = 1),
+predicted AS (SELECT syllabus_id, semester, {_code('s.code')} AS subject_code, min(s.rank)::INT AS predicted_rank
+              FROM entry WHERE s.code IS NOT NULL GROUP BY ALL),
+results AS (SELECT code_key AS subject_code, count(*) AS n_rows, avg(total_r) AS mean_total,
+            count(*) FILTER (result_r = 'F') / count(*) AS fail_rate FROM repaired GROUP BY ALL),
+compared AS (SELECT * FROM predicted LEFT JOIN results USING (subject_code)),
+placed AS (SELECT *, CASE WHEN mean_total IS NOT NULL THEN 1 + (SELECT count(*) FROM compared o
+             WHERE o.syllabus_id = c.syllabus_id AND o.semester = c.semester AND o.mean_total < c.mean_total) END::INT AS actual_rank
+           FROM compared c)
+SELECT syllabus_id, semester, subject_code, predicted_rank, coalesce(n_rows, 0) AS n_rows, mean_total, fail_rate,
+  actual_rank, actual_rank - predicted_rank AS rank_gap FROM placed"""
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query stated here."""
     return {

@@ -56,3 +56,9 @@ LATE_LOAD_DAYS = 60
 
 # Accepted upload extension, compared case-insensitively.
 CARD_EXTENSION = ".pdf"
+
+# Semesters of a full course of study, for progress reports.
+PROGRESS_SEMESTERS = 8
+
+# Folder that the paths of stored cards start with.
+CARD_ROOT = "uploads/"

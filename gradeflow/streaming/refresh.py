@@ -2,21 +2,22 @@
 
 Cards arrive as files. Each micro-batch (``foreachBatch``):
 
-1. records its cards in an accumulated table partitioned by cohort and batch
-   id (dynamic overwrite of the batch's own partitions, so a replayed batch
-   after a restart or lost executor rewrites the same rows);
+1. extracts its cards' marks rows and stores them, partitioned by cohort and
+   batch id (dynamic overwrite of the batch's own partitions, so a replayed
+   batch after a restart or lost executor rewrites the same rows);
 2. finds the cohort runs the batch touched;
-3. re-extracts and regrades every card seen so far of those cohort runs only,
-   reading the accumulated table pruned to their cohorts;
+3. regrades those cohort runs only, from the rows stored for them by this and
+   all earlier batches, reading the stored table pruned to their cohorts;
 4. replaces those cohort runs' partitions of the results table.
 
-Grades and ranks are defined within one cohort run, so after every batch the
-results table equals a batch grading of all cards seen, and untouched runs,
-including the older runs of a touched cohort, are never recomputed. A late
-card, whether of a new run or of one graded before, only causes its run to be
-regraded, so no watermark applies. A batch of empty files changes nothing.
-The checkpoint records which files were processed, making the whole job
-restartable.
+A card's text is read once, when it arrives; a later card of the same run
+costs a pass over short typed rows. Grades and ranks are defined within one
+cohort run, so after every batch the results table equals a batch grading of
+all cards seen, and untouched runs, including the older runs of a touched
+cohort, are never recomputed. A late card, whether of a new run or of one
+graded before, only causes its run to be regraded, so no watermark applies. A
+batch of empty files changes nothing. The checkpoint records which files were
+processed, making the whole job restartable.
 """
 
 from __future__ import annotations
@@ -40,17 +41,16 @@ def grade_cards(cards: DataFrame, subjects: DataFrame) -> DataFrame:
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, subjects: DataFrame, state_root: str) -> None:
     """Process one micro-batch of newly arrived cards (see module docstring)."""
     root = state_root.rstrip("/")
-    seen_path, results_path = f"{root}/cards_seen", f"{root}/results"
-    arrived = batch.select(*CARDS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if arrived.isEmpty():
-        # Only empty files arrived: no cohort run changed.
+    rows_path, results_path = f"{root}/marks_rows", f"{root}/results"
+    arrived = card_ops.card_marks(batch.select(*CARDS.fieldNames()), strict=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    sinks.write_partitioned(arrived, rows_path, [*COHORT, "batch_id"])
+    stored = sinks.read_cohort_table(spark, rows_path, arrived.schema)
+    touched = stored.filter(F.col("batch_id") == batch_id).select(*COHORT_RUN).distinct()
+    if touched.isEmpty():
+        # No card of the batch has a subject line: no result changed.
         return
-    sinks.write_partitioned(arrived, seen_path, [*COHORT, "batch_id"])
-    accumulated = sinks.read_cohort_table(spark, seen_path, arrived.schema)
-    touched = accumulated.filter(F.col("batch_id") == batch_id).select(*COHORT_RUN).distinct()
-    seen = accumulated.join(touched, list(COHORT_RUN), "left_semi").drop("batch_id")
-    graded = grade_cards(seen, subjects)
-    sinks.write_partitioned(graded, results_path, list(COHORT_RUN))
+    rows = stored.join(touched, list(COHORT_RUN), "left_semi").drop("batch_id")
+    sinks.write_partitioned(grading.grade_cohorts(rows, subjects), results_path, list(COHORT_RUN))
 
 
 def start_refresh(

@@ -111,3 +111,23 @@ def test_untouched_runs_are_not_rewritten(spark, sf0001, scratch):
     # Every file of the earlier runs is still there, untouched; the new run added its own.
     assert all(after.get(path) == stamp for path, stamp in before.items())
     assert any(f"run_id={newest}" in path for path in set(after) - set(before))
+
+
+def test_stored_rows_replace_the_text_of_earlier_cards(spark, sf0001, scratch):
+    cards = read_table(spark, sf0001, "cards").filter("text is not null")
+    subjects = read_table(spark, sf0001, "subjects")
+    late = F.abs(F.hash("path")) % 2 == 1
+    refresh.refresh_batch(spark, cards.filter(~late), 0, subjects, f"{scratch}/state")
+    stored = spark.read.parquet(f"{scratch}/state/marks_rows")
+    assert "text" not in stored.columns
+    before = {name for _, _, names in os.walk(f"{scratch}/state/marks_rows") for name in names}
+    refresh.refresh_batch(spark, cards.filter(late), 1, subjects, f"{scratch}/state")
+    # Rows of the first cards were read, not extracted and written again.
+    assert before <= {name for _, _, names in os.walk(f"{scratch}/state/marks_rows") for name in names}
+    # A batch that is replayed after a failure leaves one copy of its rows.
+    refresh.refresh_batch(spark, cards.filter(late), 1, subjects, f"{scratch}/state")
+    got = refresh.read_results(spark, f"{scratch}/state").select(*GRADE_COLS)
+    assert spark_rows(got) == spark_rows(refresh.grade_cards(cards, subjects).select(*GRADE_COLS))
+    # Cards without subject lines change nothing.
+    refresh.refresh_batch(spark, cards.withColumn("text", F.lit("")), 2, subjects, f"{scratch}/state")
+    assert spark_rows(refresh.read_results(spark, f"{scratch}/state").select(*GRADE_COLS)) == spark_rows(got)
