@@ -24,6 +24,9 @@ from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.marks import catalogue_credits, repair_marks
 from gradeflow.schemas import COHORT, COHORT_RUN
 
+# Binary logarithm of the slots of a head-count sketch.
+SKETCH_BITS = 14
+
 CLASS_COUNTS = (("n_fcd", "FCD"), ("n_fc", "FC"), ("n_sc", "SC"), ("n_fail", "Fail"))
 
 
@@ -301,28 +304,22 @@ def late_arrivals(marks: DataFrame, late_after_days: int = policy.LATE_LOAD_DAYS
     )
 
 
-def approx_distinct_students(marks: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct students per (department, scheme), exact when small.
+def student_sketches(marks: DataFrame) -> DataFrame:
+    """Per (department, scheme, run): a sketch of the distinct students, and the number of rows.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) gives the count without a
-    shuffle of student keys. Groups whose estimate is below ``exact_below`` are
-    recounted exactly, which costs a pass over small groups only, so small
-    counts on the dashboard are always exact.
+    Sketches of different runs merge, so head counts over any runs need no
+    second look at their marks. A sketch takes a few KB at most and is exact for
+    small counts; beyond, its relative error is about 1 %.
     """
-    estimate = marks.groupBy("department", "scheme").agg(
-        F.approx_count_distinct("usn", rsd).alias("estimate"), F.count(F.lit(1)).alias("n_rows")
-    )
-    small = estimate.filter(F.col("estimate") < exact_below).select("department", "scheme")
-    exact = (
-        marks.join(small, ["department", "scheme"], "left_semi")
-        .groupBy("department", "scheme")
-        .agg(F.count_distinct("usn").alias("exact"))
+    return marks.groupBy("department", "scheme", "run_id").agg(
+        F.hll_sketch_agg("usn", F.lit(SKETCH_BITS)).alias("students"), F.count(F.lit(1)).alias("n_rows")
     )
-    return estimate.join(exact, ["department", "scheme"], "left").select(
-        "department",
-        "scheme",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("n_students"),
-        "n_rows",
+
+
+def approx_distinct_students(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct students per (department, scheme), from the sketches of their runs."""
+    return sketches.groupBy("department", "scheme").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("students")), F.lit(0)).alias("n_students"), F.sum("n_rows").alias("n_rows")
     )
 
 

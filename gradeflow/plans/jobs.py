@@ -23,6 +23,7 @@ from gradeflow.policy import CARD_ROOT
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
 from gradeflow.session import shared_dir
 from gradeflow.sources import sinks
+from gradeflow.sources.tables import path_exists
 
 
 @dataclass
@@ -244,6 +245,27 @@ def export_workbooks(marks: DataFrame, subjects: DataFrame, root: str) -> DataFr
     return written
 
 
+def refresh_head_counts(marks: DataFrame, sketches_path: str) -> DataFrame:
+    """Approximate head counts of all runs, reading the marks of new runs only.
+
+    ``sketches_path`` keeps one student sketch per department, scheme and run.
+    Runs that have none yet are sketched and added; the counts come from merging
+    all sketches. A run graded again is dropped from the table by publishing it
+    anew.
+    """
+    spark = marks.sparkSession
+    runs = marks.select("run_id").distinct()
+    if path_exists(spark, sketches_path):
+        runs = runs.join(sinks.live_partitions(spark, sketches_path), "run_id", "left_anti")
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    # The range reaches the scan, which skips files and row groups of older runs.
+    new = marks.filter(F.col("run_id").between(first, last)).join(runs, "run_id", "left_semi")
+    sketches = reports.student_sketches(new)
+    if first is not None or not path_exists(spark, sketches_path):
+        sinks.append_history(sketches, sketches_path)
+    return reports.approx_distinct_students(sinks.read_cohort_table(spark, sketches_path, sketches.schema))
+
+
 def write_deduplicated_marks(marks: DataFrame, path: str) -> None:
     """Write one copy of every stored row (the lowest id of each copy group)."""
     deduped = mark_ops.dedupe_marks(marks).drop("copies")

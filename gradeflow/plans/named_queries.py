@@ -442,8 +442,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_students(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct students per department and scheme (exact when small)."""
-    return reports.approx_distinct_students(_t(spark, root, "marks"))
+    """Approximate distinct students per department and scheme (exact when small).
+
+    Student sketches are stored per run and merged into the counts.
+    """
+    return jobs.refresh_head_counts(_t(spark, root, "marks"), _out(spark, "student_sketches"))
 
 
 def approx_median_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gradeflow.schemas import COHORT
+from gradeflow.sources.tables import file_system
 
 # The decoding functions run in Python workers. Shipping this module's
 # functions by value lets a worker run them without gradeflow on its path.
@@ -32,21 +33,30 @@ def utf8_decoder(content: bytes) -> list[str]:
     return [content.decode("utf-8")]
 
 
+def _empty_files(spark: SparkSession, glob: str) -> DataFrame:
+    """Files without content, which Spark's file sources leave out of their listing."""
+    fs, pattern = file_system(spark, glob)
+    found = [(s.getPath().toString(), s.getModificationTime()) for s in fs.globStatus(pattern) or [] if s.getLen() == 0 and s.isFile()]
+    listed = spark.createDataFrame(found, "path string, modified long")
+    return listed.select(
+        "path", F.timestamp_millis("modified").alias("modificationTime"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")
+    )
+
+
 def scan_documents(spark: SparkSession, root: str, extension: str = "pdf", cohort: tuple | None = None) -> DataFrame:
     """Files with the given extension (any letter case) directly in cohort folders.
 
     Folders are laid out ``<root>/<department>/<scheme>/<semester>/<file>``.
     Naming a cohort puts it into the path glob, so other cohorts' folders are
-    never listed.
+    never listed. Empty files count, with empty content.
     """
     folder = "/".join(str(p) for p in cohort) if cohort else "*/*/*"
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in extension))
-        .load(f"{root.rstrip('/')}/{folder}")
-    )
+    folder, names = f"{root.rstrip('/')}/{folder}", "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in extension)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    files = files.unionByName(_empty_files(spark, f"{folder}/{names}").to(files.schema))
     parts = [F.regexp_extract(F.col("path"), COHORT_FOLDERS, i) for i in (1, 2, 3)]
-    return files.select(
+    # Spark also lists subfolders, whose files belong to no cohort.
+    return files.filter(F.col("path").rlike(COHORT_FOLDERS)).select(
         "path",
         parts[0].alias(COHORT[0]),
         parts[1].try_cast("int").alias(COHORT[1]),

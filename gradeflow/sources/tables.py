@@ -66,15 +66,18 @@ def read_labelled_terms(spark: SparkSession, path: str, header: bool = True) ->
     first row, the word "algorithm" labelled 1, is taken for a header. Either
     pair is renamed to (text, label); a file with neither fails. With
     ``header=False`` every row is data and the first two columns are taken.
-    A label that is not an integer becomes NULL, for validation to reject.
+    A label that is not an integer becomes NULL, for validation to reject. Texts
+    keep their blanks, quotes and line breaks; an empty text is NULL.
     """
+    # Quoted line breaks need whole files; label files are small.
+    reader = spark.read.option("multiLine", True).option("escape", '"')
     if not header:
-        raw = spark.read.option("header", False).csv(path)
+        raw = reader.option("header", False).csv(path)
         if len(raw.columns) < 2:
             raise ValueError(f"labelled terms need two columns, found {len(raw.columns)}")
         text, label = raw.columns[:2]
     else:
-        raw = spark.read.option("header", True).csv(path)
+        raw = reader.option("header", True).csv(path)
         lower = {c.lower(): c for c in raw.columns}
         pairs = [("text", "label"), ("algorithm", "1")]
         found = next(((lower[t], lower[v]) for t, v in pairs if t in lower and v in lower), None)
@@ -82,20 +85,47 @@ def read_labelled_terms(spark: SparkSession, path: str, header: bool = True) ->
             raise ValueError(f"labelled terms need text and label columns, found {raw.columns}")
         text, label = found
     return raw.select(
-        F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").try_cast("int").alias("label")
+        F.nullif(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").try_cast("int").alias("label")
     ).to(TABLES["terms"])
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None) -> DataFrame:
+def key_ranges(key: str, low: int, high: int, tasks: int) -> list[str]:
+    """``tasks`` SQL conditions on an integer ``key``, of which every row meets exactly one.
+
+    ``low`` and ``high`` only even out the shares: keys beyond them belong to the
+    first and the last range, and rows without a key to the first.
+    """
+    width = max(1, -(-(high - low + 1) // max(1, tasks)))
+    cuts = list(range(low + width, high + 1, width))[: max(1, tasks) - 1]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{key} >= {start} AND {key} < {end}" for start, end in zip(cuts, cuts[1:])]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    properties: dict | None = None,
+    key: str | None = None,
+    tasks: int = 64,
+) -> DataFrame:
     """Read a stored table from a relational database with its declared schema.
 
-    Filters and projections applied afterwards are pushed into the database
-    query by Spark's JDBC source.
+    With an integer ``key`` column the table is read by up to ``tasks`` tasks, one
+    key range each; its least and greatest key are asked for first. Without one a
+    single task reads it all. Filters and projections applied afterwards are
+    pushed into the database queries by Spark's JDBC source.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load().to(TABLES[name])
+    own = {str(k): str(v) for k, v in (properties or {}).items()}
+    if key is None:
+        return spark.read.jdbc(url, table, properties=own).to(TABLES[name])
+    ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends"
+    low, high = spark.read.jdbc(url, ends, properties=own).first()
+    ranges = ["1 = 1"] if low is None else key_ranges(key, int(low), int(high), tasks)
+    return spark.read.jdbc(url, table, predicates=ranges, properties=own).to(TABLES[name])
 
 
 class Tables:

@@ -11,7 +11,7 @@ import pytest
 from gradeflow.plans import named_queries
 
 JOB_QUERIES = {
-    "admit_uploads", "apply_corrections", "backfill_difficulty", "card_marks", "cgpa_history", "clean_terms", "cohort_workbooks", "dedupe_marks",
+    "admit_uploads", "apply_corrections", "approx_distinct_students", "backfill_difficulty", "card_marks", "cgpa_history", "clean_terms", "cohort_workbooks", "dedupe_marks",
     "difficulty_summary", "grade_cohorts", "grade_uploads", "import_result_sheets", "record_sgpa_run", "register_subjects", "regrade_after_corrections",
     "result_sheet", "syllabus_difficulty", "train_difficulty_model", "upload_window_counts", "upsert_ledger",
 }
