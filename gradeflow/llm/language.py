@@ -14,9 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bounds of the training sample, per language: documents read and the most
-# frequent words kept. Languages get equally many words, so none matches longer
-# pieces only because more of it was read.
+# Default bounds of the training sample, per language.
 SAMPLE_DOCUMENTS = 1_000
 SAMPLE_WORDS = 6_000
 UNKNOWN = "und"
@@ -81,11 +79,17 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def train(docs: DataFrame) -> dict[str, list[dict[str, int]]]:
-    """One automaton per language of ``docs(doc_id, text, lang)`` with non-null text and lang."""
-    known = docs.filter("text is not null and lang is not null and doc_id is not null")
+def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = SAMPLE_WORDS) -> dict[str, list[dict[str, int]]]:
+    """One automaton per language of ``docs(doc_id, text, lang)`` with non-null text and lang.
+
+    The automata are learnt from a bounded sample of labelled rows: about
+    ``documents`` rows of each language, and of their words the ``words`` most
+    frequent ones. Languages get equally many words, so that none matches longer
+    pieces only because more of it was read. Other columns are ignored.
+    """
+    known = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null and doc_id is not null")
     # Documents are taken by a hash of their id; the share is set per language.
-    share = known.groupBy("lang").agg((F.lit(float(SAMPLE_DOCUMENTS)) / F.count("*")).alias("share"))
+    share = known.groupBy("lang").agg((F.lit(float(documents)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     sample = known.join(F.broadcast(share), "lang").filter(draw < F.col("share"))
     counts = (
@@ -95,11 +99,11 @@ def train(docs: DataFrame) -> dict[str, list[dict[str, int]]]:
         .count()
     )
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_WORDS)
-    words: dict[str, list[str]] = {}
+    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= words)
+    chosen: dict[str, list[str]] = {}
     for lang, word in top.select("lang", "word").orderBy("lang", "rank").collect():
-        words.setdefault(lang, []).append(word)
-    return {lang: suffix_automaton(own) for lang, own in words.items()}
+        chosen.setdefault(lang, []).append(word)
+    return {lang: suffix_automaton(own) for lang, own in chosen.items()}
 
 
 def identify(docs: DataFrame, model: dict[str, list[dict[str, int]]]) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.session import shared_dir
+
 WINDOW_LINES = 3
 
 
@@ -12,9 +14,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated line windows removed.
 
     A window is three consecutive non-blank lines, compared without surrounding
-    blanks. The first occurrence of a window, by ``doc_id`` and then by position,
-    stays; every line that any later occurrence covers goes. Blank lines are
-    never compared and never removed.
+    blanks. The first occurrence of a window is the one with the least ``doc_id``
+    and then position. Every line that any later occurrence covers goes, also
+    where it overlaps a first one: of five equal lines in a row one is left.
+    Blank lines are never compared and never removed.
 
     Returns every input row with its columns unchanged but for ``text`` and,
     where present, ``n_chars`` (the new length), plus ``n_lines`` and
@@ -23,6 +26,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     fewer than three lines and rows with a null ``doc_id`` are returned as they
     are. Rows that repeat a ``doc_id`` and a text count as one document.
     """
+    shared_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
     numbered = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(line, r"[\t\r]", " ")).alias("line")))
     hashed = F.transform(
@@ -49,6 +53,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "at0")).alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
         .select("h", "g", "first")
+        # Stored, so that Spark can split the join below where one window is very common.
+        .checkpoint()
     )
     covered = (
         windows.join(first, ["h", "g"])
@@ -57,16 +63,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("covered_id"))
         .agg(F.collect_set("at").alias("covered"))
     )
+    # The input row is one column, so its names cannot clash with those used here.
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("text"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    unnamed = rows.filter("id is null").withColumns({"covered_id": F.lit(None).cast("long"), "covered": F.lit(None).cast("array<int>")})
+    marked = rows.filter("id is not null").join(covered, F.col("id") == F.col("covered_id"), "left").unionByName(unnamed)
+
     lines = F.split("text", "\n")
     removed = F.coalesce(F.size("covered"), F.lit(0))
     kept = F.filter(lines, lambda _, i: ~F.array_contains("covered", i))
     count = F.size(F.filter(lines, lambda line: F.trim(F.regexp_replace(line, r"[\t\r]", " ")) != ""))
-    marked = docs.filter("doc_id is not null").join(covered, F.col("doc_id") == F.col("covered_id"), "left")
-    marked = marked.unionByName(
-        docs.filter("doc_id is null").withColumns({"covered_id": F.lit(None).cast("long"), "covered": F.lit(None).cast("array<int>")})
-    )
     text = F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    changed = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(count).cast("long"), "n_removed": removed.cast("long"), "text": text}
+    changed = {"text": text, "n_lines": F.when(F.col("text").isNull(), 0).otherwise(count).cast("long"), "n_removed": removed.cast("long")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(removed > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return marked.withColumns(changed).drop("covered_id", "covered")
+        changed["n_chars"] = F.when(removed > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    names = [*docs.columns, *(name for name in ("n_lines", "n_removed") if name not in docs.columns)]
+    return marked.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in names))
