@@ -190,7 +190,8 @@ def read_cohort_table(spark: SparkSession, path: str, schema: StructType | None
         df = reader.parquet(path)
         df = df.withColumns({c: F.col(c).cast(t) for c, t in PARTITION_TYPES.items() if c in df.columns})
     live = live_partitions(spark, path)
-    if live is None:
+    if live is None or VERSION not in df.columns:
+        # Not a published table, or one that no rows were written to yet.
         return df
     keys = [c for c in live.columns if c != "held_by"]
     current = null_safe_join(df, broadcast_if_small(live.withColumnRenamed("held_by", VERSION)), [VERSION, *keys], "left_semi")
