@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions import norm_code
 from gradeflow.operators import cards as card_ops
+from gradeflow.operators import credits as credit_ops
 from gradeflow.operators import difficulty as diff
-from gradeflow.operators import grading, history, marks as mark_ops, reports, syllabus, uploads, workbooks
+from gradeflow.operators import grading, history, marks as mark_ops, planning, reports, syllabus, uploads, workbooks
 from gradeflow.policy import CARD_ROOT
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
 from gradeflow.session import shared_dir
@@ -283,6 +284,39 @@ def extend_catalogue(subjects: DataFrame, marks: DataFrame, path: str) -> DataFr
     return keyed.join(new_codes, "code_key", "left_semi").select(*COHORT_RUN).distinct()
 
 
+def fill_missing_credits(marks: DataFrame, subjects: DataFrame, syllabi: DataFrame, root: str) -> DataFrame:
+    """Fill in catalogue credits from the syllabi, regrade, and return the students this changes.
+
+    Writes under ``root``: ``catalogue``, the filled catalogue as a new version;
+    ``without_credits``, the codes that still lack credits; ``changes``, the
+    returned rows; ``result_sheet``, the new sheets of the changed cohort runs,
+    replacing the runs' former ones. Run again with the filled catalogue it
+    returns no rows.
+    """
+    spark, base = marks.sparkSession, root.rstrip("/")
+    shared_dir(spark)
+    lacking = credit_ops.lacking_codes(marks, subjects).join(credit_ops.printed_credits(syllabi), "code_key", "left").checkpoint()
+    found = lacking.filter("printed is not null")
+    sinks.write_snapshot(credit_ops.fill_catalogue(subjects, marks, found), f"{base}/catalogue")
+    sinks.write_snapshot(lacking.filter("coalesce(printed, 0) = 0").select("code_key"), f"{base}/without_credits")
+    sinks.write_snapshot(credit_ops.credit_changes(marks, subjects, found), f"{base}/changes")
+    changes = spark.read.parquet(f"{base}/changes")
+    runs = changes.select(*COHORT_RUN).distinct()
+    stale = grading.null_safe_join(marks, runs, COHORT_RUN, "left_semi")
+    sheet = grading.grade_cohorts(stale, spark.read.parquet(f"{base}/catalogue"), with_subjects=True)
+    sinks.publish(sheet, f"{base}/result_sheet", COHORT_RUN, runs)
+    return changes
+
+
+def forecast_averages(history_rows: DataFrame, root: str) -> DataFrame:
+    """Write the forecast of semester averages, and its errors beside those of the previous average."""
+    spark, base = history_rows.sparkSession, root.rstrip("/")
+    sinks.write_snapshot(planning.forecast_sgpa(history_rows), f"{base}/forecast")
+    forecast = spark.read.parquet(f"{base}/forecast")
+    sinks.write_snapshot(planning.forecast_errors(forecast), f"{base}/errors")
+    return forecast
+
+
 def correct_and_regrade(marks: DataFrame, edits: DataFrame, subjects: DataFrame, corrected_path: str) -> DataFrame:
     """Write the corrected marks as a new version and regrade from it."""
     corrected = mark_ops.apply_corrections(marks, edits)

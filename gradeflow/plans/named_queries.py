@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators import cards as card_ops
 from gradeflow.operators import difficulty as diff
-from gradeflow.operators import grading, history, marks as mark_ops, reconcile, reports, syllabus, uploads
+from gradeflow.operators import grading, history, marks as mark_ops, official, planning, reconcile, reports, syllabus, uploads
 from gradeflow.plans import jobs
 from gradeflow.schemas import COHORT, COHORT_RUN, STUDENT_KEY
 from gradeflow.session import new_shared_path, shared_dir
@@ -358,6 +358,58 @@ def cohort_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return cells.select(*COHORT_RUN, "sheet", "is_header", "cells")
 
 
+# ------------------------------------------------------------------ official results
+
+
+def _official(spark, root) -> DataFrame:
+    return official.official_results(*(_t(spark, root, name) for name in ("marks", "mark_edits", "subjects")))
+
+
+def official_results(spark: SparkSession, root: str) -> DataFrame:
+    """Official result of every student and semester, over all runs, with hand corrections."""
+    return _official(spark, root).select(
+        "usn", "semester", "department", "scheme", "student_name", "n_subjects", "total_credits", "credit_points", "has_fail", "sgpa", "class", "rank"
+    )
+
+
+def audit_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Averages in the ledger and the history beside the official ones, with a status."""
+    return official.audit_grades(_official(spark, root), _t(spark, root, "ledger"), _t(spark, root, "sgpa_history"))
+
+
+def transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Transcript of every student: each subject at its latest attempt, credits and overall average."""
+    return official.transcripts(_t(spark, root, "marks"), _t(spark, root, "subjects"))
+
+
+def fill_missing_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose average changes once missing credits are taken from the syllabi.
+
+    Writes the filled catalogue, the codes still without credits and the new
+    result sheets.
+    """
+    tables = (_t(spark, root, name) for name in ("marks", "subjects", "syllabi"))
+    return jobs.fill_missing_credits(*tables, _out(spark, "filled_credits"))
+
+
+# ------------------------------------------------------------------ planning
+
+
+def failure_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of subjects with the rate of later failures after an earlier fail and pass."""
+    return planning.failure_chains(_t(spark, root, "marks"))
+
+
+def resit_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Exam slot of every subject with open failures; no student has two exams at once."""
+    return planning.resit_timetable(_t(spark, root, "marks"))
+
+
+def forecast_sgpa(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each student's next semester average; its errors are reported beside it."""
+    return jobs.forecast_averages(_t(spark, root, "sgpa_history"), _out(spark, "sgpa_forecast"))
+
+
 # ------------------------------------------------------------------ reports
 
 

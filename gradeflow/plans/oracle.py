@@ -502,6 +502,95 @@ SELECT syllabus_id, semester, subject_code, predicted_rank, coalesce(n_rows, 0)
   actual_rank, actual_rank - predicted_rank AS rank_gap FROM placed"""
 
 
+_OFFICIAL = f"""
+edit AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mark_id ORDER BY edit_seq DESC) AS rn FROM mark_edits) WHERE rn = 1),
+corrected AS (
+  SELECT m.* REPLACE (
+      CASE WHEN e.mark_id IS NULL THEN m.internal_marks ELSE e.internal_marks END AS internal_marks,
+      CASE WHEN e.mark_id IS NULL THEN m.external_marks ELSE e.external_marks END AS external_marks,
+      CASE WHEN e.mark_id IS NULL THEN m.total_marks ELSE e.total_marks END AS total_marks,
+      CASE WHEN e.mark_id IS NULL THEN m.result ELSE e.result END AS result),
+    e.mark_id IS NOT NULL AS edited
+  FROM marks m LEFT JOIN edit e ON e.mark_id = m.id),
+{_REPAIRED.replace('FROM marks m', 'FROM corrected m')},
+{_CATALOGUE},
+{_GRADED},
+counted AS (SELECT * FROM (
+  SELECT *, {_code('usn')} AS seat, coalesce(semester, 0) AS sem, row_number() OVER (
+    PARTITION BY {_code('usn')}, coalesce(semester, 0), code_key ORDER BY run_id DESC, edited DESC, loaded_at DESC, id DESC) AS rn
+  FROM graded) WHERE rn = 1),
+summed AS (
+  SELECT seat AS usn, sem AS semester, arg_max(department, id) AS department, arg_max(scheme, id) AS scheme,
+    arg_max(student_name, id) AS student_name, count(*) AS n_subjects, sum(credits)::BIGINT AS total_credits,
+    sum(CASE WHEN result_r = 'F' THEN 0 ELSE credits * gp END)::BIGINT AS credit_points, bool_or(result_r = 'F') AS has_fail
+  FROM counted GROUP BY seat, sem),
+official AS (
+  SELECT *, CASE WHEN total_credits = 0 THEN 0::DECIMAL(4,2)
+                 ELSE printf('%.2f', credit_points::DOUBLE / total_credits)::DECIMAL(4,2) END AS sgpa FROM summed)"""
+
+OFFICIAL_RESULTS_SQL = f"""
+WITH {_OFFICIAL}
+SELECT *, CASE WHEN has_fail THEN 'Fail' WHEN sgpa >= 7 THEN 'First Class with Distinction (FCD)'
+               WHEN sgpa >= 6 THEN 'First Class (FC)' WHEN sgpa >= 3.5 THEN 'Second Class (SC)' ELSE 'Fail' END AS class,
+  dense_rank() OVER (PARTITION BY department, scheme, semester ORDER BY sgpa DESC)::INT AS rank
+FROM official"""
+
+AUDIT_GRADES_SQL = f"""
+WITH {_OFFICIAL},
+l AS (SELECT * FROM (SELECT {_code('usn')} AS seat, semester, sgpa, row_number() OVER (
+        PARTITION BY {_code('usn')}, semester ORDER BY usn <> {_code('usn')}, encode(usn)) AS rn FROM ledger) WHERE rn = 1),
+h AS (SELECT * FROM (SELECT {_code('usn')} AS seat, semester, sgpa, row_number() OVER (
+        PARTITION BY {_code('usn')}, semester ORDER BY id DESC) AS rn FROM sgpa_history) WHERE rn = 1),
+keys AS (SELECT usn, semester FROM official UNION SELECT seat, semester FROM l UNION SELECT seat, semester FROM h)
+SELECT k.usn, k.semester, o.sgpa AS marks_sgpa, l.sgpa AS ledger_sgpa, h.sgpa AS history_sgpa,
+  CASE WHEN o.sgpa IS NULL THEN 'no_marks' WHEN l.sgpa IS NULL OR h.sgpa IS NULL THEN 'missing'
+       WHEN l.sgpa <> o.sgpa OR h.sgpa <> o.sgpa THEN 'stale' ELSE 'agrees' END AS status
+FROM keys k LEFT JOIN official o USING (usn, semester)
+LEFT JOIN l ON l.seat = k.usn AND l.semester = k.semester LEFT JOIN h ON h.seat = k.usn AND h.semester = k.semester"""
+
+TRANSCRIPTS_SQL = f"""
+WITH {_REPAIRED}, {_CATALOGUE}, {_GRADED},
+latest AS (SELECT *, CASE WHEN result_r = 'F' THEN 0 ELSE credits * gp END AS points FROM (
+  SELECT *, row_number() OVER (PARTITION BY usn, code_key ORDER BY announced_date DESC NULLS LAST, run_id DESC NULLS LAST, id DESC) AS rn
+  FROM graded) WHERE rn = 1),
+students AS (SELECT usn, arg_max(student_name, id) AS student_name FROM marks GROUP BY usn)
+SELECT usn, any_value(student_name) AS student_name,
+  list(struct_pack(subject_code := code_key, subject_name := subject_name, semester := coalesce(semester, 0), total_marks := total_r,
+       result := result_r, credits := credits, grade_point := gp, credit_points := points) ORDER BY encode(code_key)) AS courses,
+  sum(credits)::BIGINT AS total_credits, coalesce(sum(credits) FILTER (points > 0), 0)::BIGINT AS earned_credits,
+  count(*) FILTER (result_r = 'F') AS n_failed,
+  (CASE WHEN sum(credits) = 0 THEN 0 ELSE (200 * sum(points) + sum(credits)) // (2 * sum(credits)) END)::INT / 100 AS cgpa
+FROM (SELECT latest.* EXCLUDE (student_name), students.student_name FROM latest JOIN students USING (usn)) GROUP BY usn"""
+
+FAILURE_CHAINS_SQL = f"""
+WITH first AS (SELECT * FROM (
+  SELECT {_code('usn')} AS usn, {_code('subject_code')} AS code, cohort_semester AS taken, coalesce(result = 'F', false) AS failed,
+    row_number() OVER (PARTITION BY {_code('usn')}, {_code('subject_code')} ORDER BY cohort_semester, run_id, id) AS rn
+  FROM marks) WHERE rn = 1)
+SELECT f.code AS first_code, l.code AS later_code, count(*) AS n_students, count(*) FILTER (f.failed) AS n_failed_first,
+  avg(l.failed::INT) FILTER (f.failed) AS rate_after_fail, avg(l.failed::INT) FILTER (NOT f.failed) AS rate_after_pass
+FROM first f JOIN first l ON f.usn = l.usn AND f.taken < l.taken GROUP BY ALL"""
+
+FILL_MISSING_CREDITS_SQL = f"""
+WITH {_REPAIRED}, {_CATALOGUE}, {_GRADED},
+parts AS (SELECT syllabus_id, uploaded_at, generate_subscripts(p, 1) AS n, unnest(p) AS print
+          FROM (SELECT syllabus_id, uploaded_at, string_split(text, 'Course Code') AS p FROM syllabi)),
+prints AS (SELECT syllabus_id, uploaded_at, n, upper(regexp_extract(print, '^\\s+(\\S+)', 1)) AS code_key,
+             try_cast(regexp_extract(print, '\\nCREDITS[ \\t]+([0-9]{{1,2}})[ \\t]*(\\n|$)', 1) AS INT) AS printed FROM parts WHERE n > 1),
+newest AS (SELECT code_key, printed FROM (SELECT *, row_number() OVER (PARTITION BY code_key ORDER BY uploaded_at DESC, syllabus_id DESC, n) AS rn
+             FROM prints WHERE printed IS NOT NULL) WHERE rn = 1),
+regraded AS (SELECT g.*, CASE WHEN c.credits IS NULL THEN coalesce(p.printed, 0) ELSE g.credits END AS filled
+             FROM graded g LEFT JOIN catalogue c USING (code_key) LEFT JOIN newest p USING (code_key)),
+sums AS (SELECT department, scheme, cohort_semester, run_id, coalesce(semester, 0) AS semester, usn, student_name,
+    sum(credits)::BIGINT AS old_credits, sum(filled)::BIGINT AS new_credits,
+    sum(CASE WHEN result_r = 'F' THEN 0 ELSE credits * gp END) AS old_points,
+    sum(CASE WHEN result_r = 'F' THEN 0 ELSE filled * gp END) AS new_points FROM regraded GROUP BY ALL)
+SELECT * EXCLUDE (old_points, new_points),
+  CASE WHEN old_credits = 0 THEN 0::DECIMAL(4,2) ELSE printf('%.2f', old_points::DOUBLE / old_credits)::DECIMAL(4,2) END AS old_sgpa,
+  CASE WHEN new_credits = 0 THEN 0::DECIMAL(4,2) ELSE printf('%.2f', new_points::DOUBLE / new_credits)::DECIMAL(4,2) END AS new_sgpa
+FROM sums WHERE old_credits <> new_credits"""
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query stated here."""
     return {
