@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = (1, 4, 16)
+# Segments per component, coarse to fine. Where components are independent, only fine segments tell vectors apart.
+RESOLUTIONS = (1 / 8, 1 / 2, 3 / 4)
 BLOCK_VECTORS = 4_096
 BLOCK_QUERIES = 2_048
 QUERY_STEP = 128
@@ -28,35 +29,46 @@ def segment_statistics(values: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([mean, spread], axis=1)
 
 
+def promising_pairs(query_ids, queries, of_queries, ids, vectors, of_vectors, k: int) -> np.ndarray:
+    """Which vectors can still be among each query's ``k`` best, as a matrix of booleans.
+
+    ``of_queries`` and ``of_vectors`` are the segment statistics per resolution. At
+    each, the vectors with the best bounds are computed in full, which raises the
+    score that all others must be able to reach.
+    """
+    left = ids != query_ids[:, None]
+    need = np.full((len(queries), 1), -np.inf)
+    for of_query, of_vector in zip(of_queries, of_vectors):
+        bound = np.where(left, of_query @ of_vector.T, -np.inf)
+        first = np.argpartition(-bound, min(4 * k, len(ids)) - 1, axis=1)[:, : 4 * k]
+        scores = np.einsum("qd,qnd->qn", queries, vectors[first]).astype(float)
+        scores[~np.take_along_axis(left, first, axis=1)] = -np.inf
+        if first.shape[1] >= k:
+            need = np.maximum(need, np.sort(scores, axis=1)[:, -k, None])
+        left &= bound >= need - 1e-9 * (1 + np.abs(need))
+    return left
+
+
 def best_matches(query_ids, queries, ids, vectors, k: int) -> list[tuple[int, int, int]]:
     """``(query_id, vec_id, score)`` of each query's ``k`` best vectors, its own id left out."""
-    if not queries.shape[1]:
+    size = queries.shape[1]
+    if not size:
         return [(q, i, 0) for q in query_ids for i in sorted(ids[ids != q])[:k]]
-    levels = [(segment_statistics(queries.astype(float), s), segment_statistics(vectors.astype(float), s)) for s in SEGMENTS]
+    levels = sorted({max(1, round(size * share)) for share in RESOLUTIONS})
+    of_queries, of_vectors = ([segment_statistics(v.astype(float), n) for n in levels] for v in (queries, vectors))
     # Doubles hold these products exactly up to 2**53, and multiply much faster.
-    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
+    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * size
     if largest < 2**53:
         queries, vectors = queries.astype(float), vectors.astype(float)
     result = []
     for start in range(0, len(queries), QUERY_STEP):
         step = slice(start, start + QUERY_STEP)
-        own, names, left, need = queries[step], query_ids[step], np.arange(len(ids)), None
-        for of_query, of_vector in levels:
-            bound = of_query[step] @ of_vector[left].T
-            if need is None:
-                # The vectors with the best bounds set the score that others must reach.
-                first = np.argpartition(-bound, min(4 * k, len(ids)) - 1, axis=1)[:, : 4 * k]
-                scores = np.einsum("qd,qnd->qn", own, vectors[first]).astype(float)
-                scores[ids[first] == names[:, None]] = -np.inf
-                need = np.sort(scores, axis=1)[:, -k, None] if first.shape[1] >= k else np.full((len(own), 1), -np.inf)
-            left = left[(bound + 1e-9 * (1 + np.abs(bound)) >= need).any(axis=0)]
-        scores = own @ vectors[left].T
-        at, to = np.nonzero((scores >= need) & (ids[left] != names[:, None]))
-        exact, to = scores[at, to], left[to]
-        order = np.lexsort((ids[to], -exact, at))
-        at, to, exact = at[order], to[order], exact[order]
-        place = np.arange(len(at)) - np.searchsorted(at, at)
-        result += [(int(names[a]), int(ids[t]), int(e)) for a, t, e, p in zip(at, to, exact, place) if p < k]
+        left = promising_pairs(query_ids[step], queries[step], [s[step] for s in of_queries], ids, vectors, of_vectors, k)
+        for name, own, row in zip(query_ids[step], queries[step], left):
+            to = np.flatnonzero(row)
+            exact = vectors[to] @ own
+            best = np.lexsort((ids[to], -exact))[:k]
+            result += [(int(name), int(ids[to[b]]), int(exact[b])) for b in best]
     return result
 
 

@@ -15,7 +15,7 @@ import corpus_pipeline
 from gradeflow.llm import chat
 from gradeflow.llm.archives import MANIFEST, digest, read_archives, write_archives
 from gradeflow.llm.language import identify, phrases, suffix_automaton, train
-from gradeflow.llm.nearest_vectors import top_matches
+from gradeflow.llm.nearest_vectors import RESOLUTIONS, promising_pairs, segment_statistics, top_matches
 from gradeflow.llm.packing import pack
 from gradeflow.llm.pitman_yor import score_texts
 
@@ -222,3 +222,16 @@ def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark, sf001):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, first), (1, second), (None, third), (2, item)}
     clean = corpus_pipeline.remove_leaks(spark, docs, sf001)
     assert sorted(r.text for r in clean.collect()) == sorted([first, second, first, third])
+
+
+def test_segment_bounds_rule_out_most_vectors(spark, sf001):
+    stored = spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/embeddings.parquet").filter("embedding is not null").orderBy("vec_id")
+    vectors = np.floor(256 * np.array([r.embedding for r in stored.select("embedding").collect()]))
+    ids = np.arange(len(vectors))
+    levels = [max(1, round(vectors.shape[1] * share)) for share in RESOLUTIONS]
+    statistics = [segment_statistics(vectors, n) for n in levels]
+    left = promising_pairs(ids[::50], vectors[::50], [s[::50] for s in statistics], ids, vectors, statistics, 5)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(len(scores)), ids[::50]] = -np.inf
+    assert left.mean() < 0.2
+    assert all(row[np.argsort(-score)[:5]].all() for row, score in zip(left, scores))
