@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.session import shared_dir
 
 ROLES = ("system", "user", "assistant")
@@ -112,9 +113,9 @@ def format_conversations(turns: DataFrame, whole_bytes: int = WHOLE_BYTES) -> Da
     shared_dir(spark)
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(TURN_BYTES))
     long = own.groupBy("conv_id").agg(size.alias("size")).filter(F.col("size") > whole_bytes).select(F.col("conv_id").alias("long_id"), F.lit(True).alias("long"))
-    # Only long conversations are cut between turns. They are few, and sending
-    # their ids to the turns keeps a long one out of a single task.
-    own = own.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    # Only long conversations are cut between turns. Few ids are sent to the turns;
+    # many are stored, which lets Spark split the join where a conversation is long.
+    own = own.join(broadcast_if_small(long.checkpoint()), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
     cuts = [F.when(F.col("long"), F.col(name)) for name in order[1:]]
     # The checkpoint fixes which task holds which turns for both passes below.
     placed = own.repartitionByRange("conv_id", *cuts).sortWithinPartitions(*order).select("conv_id", "role", "text").checkpoint()
