@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,27 +34,62 @@ def utf8_decoder(content: bytes) -> list[str]:
     return [content.decode("utf-8")]
 
 
-def _empty_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Files without content, which Spark's file sources leave out of their listing."""
-    fs, pattern = file_system(spark, glob)
-    found = [(s.getPath().toString(), s.getModificationTime()) for s in fs.globStatus(pattern) or [] if s.getLen() == 0 and s.isFile()]
-    listed = spark.createDataFrame(found, "path string, modified long")
-    return listed.select(
-        "path", F.timestamp_millis("modified").alias("modificationTime"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")
-    )
+def _list_folders(batches: Iterator[pa.RecordBatch], ending: str) -> Iterator[pa.RecordBatch]:
+    """Path, time and size of the files in each folder, given as its path and its URI."""
+    for batch in batches:
+        for folder, uri in zip(*(column.to_pylist() for column in batch.columns)):
+            store, place = fs.FileSystem.from_uri(uri)
+            found = [f for f in store.get_file_info(fs.FileSelector(place)) if f.type == fs.FileType.File and f.base_name.lower().endswith(ending)]
+            found = [f for f in found if f.base_name[0] not in "_."]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "path": pa.array([f"{folder}/{f.base_name}" for f in found], pa.string()),
+                    "modified": pa.array([f.mtime_ns // 1_000_000 for f in found], pa.int64()),
+                    "length": pa.array([f.size for f in found], pa.int64()),
+                }
+            )
 
 
-def scan_documents(spark: SparkSession, root: str, extension: str = "pdf", cohort: tuple | None = None) -> DataFrame:
+def _list_files(spark: SparkSession, folders: str, extension: str) -> DataFrame:
+    """Path, modification time and length of the files in all folders that match a glob, empty ones too.
+
+    Names that start with ``_`` or ``.`` are passed over, as by Spark's readers.
+    Only the folders are listed here, their files in tasks; a store that Python
+    cannot open is listed through Hadoop instead.
+    """
+    store, pattern = file_system(spark, folders)
+    found = [s.getPath() for s in store.globStatus(pattern) or [] if s.isDirectory()]
+    places = [(path.toString(), path.toUri().toString()) for path in found]
+    schema, ending = "path string, modified long, length long", f".{extension.lower()}"
+    try:
+        fs.FileSystem.from_uri(places[0][1] if places else "file:///")
+        listed = spark.createDataFrame(places, "folder string, uri string").mapInArrow(lambda batches: _list_folders(batches, ending), schema)
+    except (pa.ArrowException, OSError):
+        files = [s for path in found for s in store.listStatus(path) if s.isFile()]
+        rows = [(s.getPath().toString(), s.getModificationTime(), s.getLen()) for s in files]
+        name = F.lower(F.substring_index("path", "/", -1))
+        listed = spark.createDataFrame(rows, schema).filter(name.endswith(ending) & ~name.rlike("^[_.]"))
+    return listed.select("path", F.timestamp_millis("modified").alias("modificationTime"), "length")
+
+
+def scan_documents(
+    spark: SparkSession, root: str, extension: str = "pdf", cohort: tuple | None = None, content: bool = True
+) -> DataFrame:
     """Files with the given extension (any letter case) directly in cohort folders.
 
     Folders are laid out ``<root>/<department>/<scheme>/<semester>/<file>``.
     Naming a cohort puts it into the path glob, so other cohorts' folders are
-    never listed. Empty files count, with empty content.
+    never listed. Empty files count, with empty content. Without ``content`` the
+    files are listed only, which takes no look at each single file.
     """
     folder = "/".join(str(p) for p in cohort) if cohort else "*/*/*"
     folder, names = f"{root.rstrip('/')}/{folder}", "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in extension)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    files = files.unionByName(_empty_files(spark, f"{folder}/{names}").to(files.schema))
+    files = _list_files(spark, folder, extension)
+    if content:
+        # Spark's file sources leave files without content out of their listing.
+        empty = files.filter("length = 0").withColumn("content", F.lit(b""))
+        filled = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+        files = filled.unionByName(empty)
     parts = [F.regexp_extract(F.col("path"), COHORT_FOLDERS, i) for i in (1, 2, 3)]
     # Spark also lists subfolders, whose files belong to no cohort.
     return files.filter(F.col("path").rlike(COHORT_FOLDERS)).select(
@@ -63,7 +99,7 @@ def scan_documents(spark: SparkSession, root: str, extension: str = "pdf", cohor
         parts[2].try_cast("int").alias(COHORT[2]),
         "modificationTime",
         "length",
-        "content",
+        *(["content"] if content else []),
     )
 
 
@@ -73,10 +109,9 @@ def file_catalog(spark: SparkSession, root: str, extension: str = "pdf", cohort:
     One row per file with the extension (any letter case): path, cohort,
     file name, the student key a result card carries in its name (the name up
     to its first ``_``, or the name without extension when it has none), size
-    and modification time. Only the listing is read: the ``content`` column
-    is never selected, so the binary source opens no file.
+    and modification time. Only the folders are listed; no file is opened.
     """
-    files = scan_documents(spark, root, extension, cohort).drop("content")
+    files = scan_documents(spark, root, extension, cohort, content=False)
     name = F.substring_index(F.col("path"), "/", -1)
     stem = F.regexp_replace(name, rf"(?i)\.{extension}\z", "")
     return files.select(

@@ -70,6 +70,16 @@ def test_subfolders_of_a_cohort_are_no_cards(spark, scratch):
     assert found == {"a_1.pdf": b"card", "empty_1.pdf": b""}
 
 
+def test_files_are_listed_in_tasks(spark, scratch):
+    for rel in ["CSE/2021/3/a b%20_1.pdf", "CSE/2021/3/scans/b_1.pdf", "CSE/2021/old/c_1.pdf", "CSE/2021/4/_d.pdf", "CSE/2021/4/e.txt"]:
+        _write(f"{scratch}/uploads/{rel}", "card")
+    _write(f"{scratch}/uploads/CSE/2021/4/empty_1.PDF", "")
+    listed = documents.scan_documents(spark, f"{scratch}/uploads", content=False)
+    assert "MapInArrow" in listed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(listed.collect()) == sorted(documents.scan_documents(spark, f"{scratch}/uploads").drop("content").collect())
+    assert sorted((r.path.rsplit("/", 1)[1], r.length) for r in listed.collect()) == [("a b%20_1.pdf", 4), ("empty_1.PDF", 0)]
+
+
 def test_head_counts_read_new_runs_only(spark, scratch):
     marks = spark.range(6000).selectExpr("'A' department", "2021 scheme", "id % 3 run_id", "concat('S', id % 2000) usn")
     old = jobs.refresh_head_counts(marks.filter("run_id < 2"), f"{scratch}/sketches").first()
