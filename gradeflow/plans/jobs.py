@@ -10,8 +10,10 @@ the lineage a lost executor would replay.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +53,24 @@ def grade_and_report(
     its partitions. ``runs`` names the cohort runs that the marks stand for, so
     that a run whose marks are all gone loses its reports; without it only runs
     with marks are replaced. The sheet is written first and the toppers and history are
-    read from it, so the grading plan runs once.
+    read from it, so the grading plan runs once. The other three tables do not
+    need each other and are written at the same time.
     """
     sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
     root = report_root.rstrip("/")
     sinks.publish(sheet, f"{root}/result_sheet", COHORT_RUN, runs)
     written = sinks.read_cohort_table(spark, f"{root}/result_sheet", sheet.schema)
     counts = reports.subject_distribution(marks)
-    sinks.publish(counts, f"{root}/result_counts", COHORT_RUN, runs)
     top = grading.toppers(written).select(*STUDENT_KEY, "sgpa", "rank")
-    sinks.publish(top, f"{root}/toppers", COHORT_RUN, runs)
     hist = history.sgpa_history_rows(written)
-    sinks.append_history(hist, history_path, covers=runs)
+    tables = [
+        (counts, f"{root}/result_counts", COHORT_RUN, runs),
+        (top, f"{root}/toppers", COHORT_RUN, runs),
+        (hist, history_path, ["run_id"], runs),
+    ]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(sinks.publish), *table) for table in tables]:
+            write.result()
     return GradingOutputs(
         sheet=written,
         counts=sinks.read_cohort_table(spark, f"{root}/result_counts", counts.schema),

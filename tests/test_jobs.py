@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gradeflow.functions import norm_code
 from gradeflow.operators import grading, history, marks as mark_ops
 from gradeflow.operators import reports as reports_ops
 from gradeflow.plans import jobs
@@ -250,3 +251,15 @@ def test_new_codes_are_numbered_in_order_over_many_ranges(spark):
     codes = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("code"))
     found = mark_ops.number_in_order(codes, "code", 70).orderBy("code").collect()
     assert [r.position for r in found] == list(range(71, 5071))
+
+
+def test_a_result_sheet_reads_the_marks_once(spark, sf0001):
+    marks, subjects = read_table(spark, sf0001, "marks"), read_table(spark, sf0001, "subjects")
+    sheet = grading.grade_cohorts(marks, subjects, with_subjects=True)
+    assert sheet.count() and not set(sheet.inputFiles()) & set(marks.inputFiles())
+
+
+def test_codes_are_compared_without_any_blanks_around_them(spark):
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    rows = spark.createDataFrame([(f"{b}{b}x{b}1 {b}", f"X{b}1") for b in blanks], "code string, expected string")
+    assert rows.filter(norm_code(F.col("code")) != F.col("expected")).count() == 0
