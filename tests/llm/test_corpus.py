@@ -6,18 +6,20 @@ import json
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gradeflow.llm import chat
+from gradeflow.llm import chat, pitman_yor
 from gradeflow.llm.archives import MANIFEST, digest, read_archives, write_archives
 from gradeflow.llm.language import identify, phrases, suffix_automaton, train
 from gradeflow.llm.nearest_vectors import RESOLUTIONS, promising_pairs, segment_statistics, top_matches
 from gradeflow.llm.packing import pack
 from gradeflow.llm.pitman_yor import score_texts
+from gradeflow.session import new_shared_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -92,6 +94,38 @@ def test_language_model_knows_which_word_follows_which(spark):
     assert score[100] + score[101] > score[102] + score[103] + 0.5
 
 
+def _random_texts(spark, texts, length):
+    rng = np.random.default_rng(5)
+    rows = [(k, " ".join(f"w{x}" for x in rng.zipf(1.3, length) % 50_000), k % 7 != 2) for k in range(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+
+
+def test_language_model_stores_few_bytes_per_token(spark, monkeypatch):
+    docs, folders = _random_texts(spark, 400, 500), []
+
+    def new_folder(*args):
+        folders.append(new_shared_path(*args))
+        return folders[-1]
+
+    monkeypatch.setattr(pitman_yor, "new_shared_path", new_folder)
+    assert score_texts(docs).count() == 400
+    stored = sum(f.stat().st_size for folder in folders for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < stored < 5 * 400 * 501
+
+
+def test_language_model_does_not_depend_on_partitions(spark, monkeypatch):
+    docs = _random_texts(spark, 200, 200)
+    monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", 10_000)
+    one, many = ({r.doc_id: r for r in score_texts(docs.repartition(k)).collect()} for k in (1, 6))
+    assert len(one) == len(many) == 200
+    for k, row in one.items():
+        assert row.n_known == many[k].n_known
+        assert (row.base_score, row.score, row.open_score) == pytest.approx((many[k].base_score, many[k].score, many[k].open_score), rel=1e-4)
+    monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", 10**9)
+    whole = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    assert sum(whole.values()) == pytest.approx(sum(r.score for r in one.values()), rel=0.01)
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     values = rng.integers(-300, 300, (400, 33))
